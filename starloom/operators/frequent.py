@@ -1,0 +1,109 @@
+"""Heavy hitters with a mergeable Misra-Gries summary.
+
+Every task folds its rows into a summary of at most ``k`` counters per
+column (vectorised per Arrow batch: the batch's exact value counts are merged
+in, and whenever more than ``k`` counters remain, the (k+1)-th largest count
+is subtracted from all and non-positive counters are dropped).  The summaries
+of all tasks are then summed by a regular aggregation, so at most
+``tasks * k`` rows are shuffled, whatever the number of distinct values.
+
+For every value the summed counter ``c`` satisfies ``f - n/(k+1) <= c <= f``,
+where ``f`` is the value's true count and ``n`` the number of rows.  Keys
+holding more than a share ``s`` of the rows are therefore all found by
+keeping counters above ``(s - 1/(k+1)) * n``, and at most ``1/(s - 1/(k+1))``
+keys are kept, which bounds the result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "column_name string, key string, rows long, is_total boolean"
+
+
+def _summarise(columns: Sequence[str], k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries = {c: pd.Series(dtype="int64") for c in columns}
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            for c in columns:
+                counts = pdf[c].value_counts(dropna=True)
+                merged = summaries[c].add(counts, fill_value=0)
+                if len(merged) > k:
+                    cut = merged.nlargest(k + 1).iloc[-1]
+                    merged = merged - cut
+                    merged = merged[merged > 0]
+                summaries[c] = merged
+        parts = [
+            pd.DataFrame(
+                {
+                    "column_name": c,
+                    "key": s.index.astype(str),
+                    "rows": s.to_numpy(dtype="int64"),
+                    "is_total": False,
+                }
+            )
+            for c, s in summaries.items()
+        ]
+        parts.append(
+            pd.DataFrame({"column_name": [None], "key": [None], "rows": [total], "is_total": [True]})
+        )
+        yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
+def frequent_summary(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """Summed Misra-Gries counters of ``columns`` plus one total-rows row."""
+    keys = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return (
+        keys.mapInPandas(_summarise(list(columns), k), SUMMARY_SCHEMA)
+        .groupBy("column_name", "key", "is_total")
+        .agg(F.sum("rows").alias("rows"))
+    )
+
+
+def counters_for(error_share: float) -> int:
+    """Counters per task so that every estimate is within ``error_share * n``."""
+    return max(1, math.ceil(1.0 / error_share))
+
+
+def heavy_hitters(
+    df: DataFrame, columns: Sequence[str], report_share: float, error_share: float
+) -> tuple[DataFrame, int]:
+    """Keys of ``columns`` holding more than ``report_share`` of the rows.
+
+    Returns ``(hitters, n)``: ``hitters`` has columns ``column_name, key,
+    rows`` where ``rows`` underestimates the key's count by less than
+    ``error_share * n``; no key with at most ``(report_share - error_share) *
+    n`` rows is reported.  ``n`` is the exact row count.
+
+    The summary is persisted while two small actions read it: one fetches
+    ``n``, the other the hitters.  The hitters are at most
+    ``len(columns) / (report_share - error_share)`` rows, so they come back
+    to the driver as a small local relation that joins can broadcast.
+    """
+    if not 0 < error_share < report_share:
+        raise ValueError("need 0 < error_share < report_share")
+    summary = frequent_summary(df, columns, counters_for(error_share)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = summary.where("is_total").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        threshold = (report_share - error_share) * n
+        found = (
+            summary.where(~F.col("is_total") & (F.col("rows") > F.lit(threshold)))
+            .select("column_name", "key", "rows")
+            .collect()
+        )
+    finally:
+        summary.unpersist()
+    hitters = df.sparkSession.createDataFrame(
+        [(r.column_name, r.key, r.rows) for r in found], "column_name string, key string, rows long"
+    )
+    return hitters, int(n)
