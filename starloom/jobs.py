@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 from starloom.plans import analytics as A
+from starloom.plans import audits as Q
+from starloom.plans import gate as G
 from starloom.plans.retail import CUSTOMER, DATE, FACT, GEO, PRODUCT, SELLER, build_fact, build_retail_dimensions
 from starloom.sources.tables import RetailSources, load_parquet_sources
 
@@ -137,5 +140,119 @@ def approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) ->
     return A.approx_price_quantiles_by_category(_exact(spark, source_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "A", "DataFrame", "SparkSession")]
-_ = FACT
+# Quality gate and profile
+
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 13-check report of the star's gate (product integrity only).
+
+    The report itself never fails; :func:`starloom.operators.quality.enforce`
+    (run by the pipeline) raises at its first failed check.
+    """
+    return G.star_gate_report(_default(spark, source_dir))
+
+
+def quality_gate_all_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gate report with integrity checked for all four fact keys (16 checks)."""
+    return G.star_gate_report(_default(spark, source_dir), all_foreign_keys=True)
+
+
+def profile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.measure_profile(_default(spark, source_dir)[FACT])
+
+
+def measure_drift_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.measure_drift_by_month(_default(spark, source_dir))
+
+
+# Source audits
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.null_counts(sources(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.key_uniqueness(sources(spark, source_dir))
+
+
+def check_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.dangling_references(sources(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.unaccepted_statuses(sources(spark, source_dir))
+
+
+def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.negative_measures(sources(spark, source_dir))
+
+
+def raw_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.raw_source_checks(sources(spark, source_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.duplicate_rows(sources(spark, source_dir))
+
+
+def status_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.status_values(sources(spark, source_dir))
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.untranslated_categories(sources(spark, source_dir))
+
+
+def product_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.product_conflicts(sources(spark, source_dir))
+
+
+def geo_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.geo_coverage_gaps(sources(spark, source_dir))
+
+
+def multi_address_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.multi_address_customers(sources(spark, source_dir))
+
+
+def orphan_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.orphan_purchase_lines(sources(spark, source_dir))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.late_arrivals(sources(spark, source_dir))
+
+
+def distinct_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.distinct_buyers_by_year(sources(spark, source_dir))
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.repeat_buyers(sources(spark, source_dir))
+
+
+def first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.first_purchase_cohorts(sources(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.basket_size_distribution(sources(spark, source_dir))
+
+
+def category_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.category_labels(sources(spark, source_dir))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.approx_distinct_buyers_by_month(sources(spark, source_dir))
+
+
+def approx_unique_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.approx_unique_key_check(sources(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.approx_top_products(sources(spark, source_dir))
+
+

@@ -243,12 +243,13 @@ def category_share_by_state(star: Star) -> DataFrame:
         _dim(star, PRODUCT, "id_produto", "categoria_produto"), "id_produto"
     )
     groups = joined.groupBy("estado_cliente", "categoria_produto").agg(F.sum("receita").alias("receita"))
-    totals = groups.groupBy("estado_cliente").agg(F.sum("receita").alias("total"))
-    return groups.join(totals, groups["estado_cliente"].eqNullSafe(totals["estado_cliente"])).select(
-        groups["estado_cliente"],
+    # One row per (state, category) after aggregation, so the per-state window is small.
+    total = F.sum("receita").over(Window.partitionBy("estado_cliente"))
+    return groups.select(
+        "estado_cliente",
         "categoria_produto",
-        as_double(groups["receita"]).alias("receita"),
-        ratio(as_double(groups["receita"]), as_double("total"), 100.0).alias("share_pct"),
+        as_double("receita").alias("receita"),
+        ratio(as_double("receita"), as_double(total), 100.0).alias("share_pct"),
     )
 
 
@@ -415,3 +416,29 @@ def approx_price_quantiles_by_category(star: Star, accuracy: int = 10000) -> Dat
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def measure_drift_by_month(star: Star) -> DataFrame:
+    """Monthly price statistics of the fact and the mean's change against the previous month present.
+
+    Rows only need a date key; the per-month statistics come from one
+    aggregation with partial aggregates.  The comparison with the previous
+    month runs on the monthly result, one row per calendar month, so its
+    ordered window is bounded by the calendar, not by sales.
+    """
+    fact = _keyed(star[FACT], "id_tempo").select("id_tempo", F.col("preco").cast("double").alias("p"))
+    monthly = (
+        fact.join(_dim(star, DATE, "id_tempo", "ano", "mes"), "id_tempo")
+        .groupBy("ano", "mes")
+        .agg(
+            F.count("p").alias("count"),
+            F.avg("p").alias("mean"),
+            F.stddev_samp("p").alias("stddev"),
+            F.min("p").alias("min"),
+            F.max("p").alias("max"),
+        )
+    )
+    prev = F.lag("mean").over(Window.orderBy("ano", "mes"))
+    return monthly.select(
+        "ano", "mes", "count", "mean", "stddev", "min", "max", ratio(F.col("mean") - prev, prev, 100.0).alias("mean_change_pct")
+    )

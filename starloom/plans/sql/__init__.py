@@ -13,6 +13,8 @@ from __future__ import annotations
 from importlib import resources
 
 STAR_MARKER = "-- over: star"
+# Results with floating means or engine-specific math: compared with rounding.
+ROUNDED_MARKER = "-- compare: rounded"
 
 
 def _read(name: str) -> str:
@@ -27,6 +29,11 @@ def available() -> list[str]:
     )
 
 
+def is_exact(name: str) -> bool:
+    """Whether the statement's result is expected to match bit for bit."""
+    return ROUNDED_MARKER not in _read(name).splitlines()[:3]
+
+
 def statement(name: str) -> str:
     """The full SQL statement of query ``name``."""
     body = _read(name)

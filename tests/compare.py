@@ -24,26 +24,43 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) if digits is not None else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else round(v, 3)))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
 
 
-def same_rows(spark_df, sql: str, folder: str, digits: int | None = None) -> tuple[bool, str]:
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def same_rows(spark_df, sql: str, folder: str, rel: float | None = None) -> tuple[bool, str]:
+    """Compare as multisets; floats exactly unless ``rel`` gives a tolerance."""
     cols, expected = duckdb_rows(sql, folder)
-    got_df = spark_df
-    if list(got_df.columns) != cols:
-        return False, f"columns differ: spark {got_df.columns} vs sql {cols}"
-    got = [tuple(r) for r in got_df.collect()]
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    if a == b:
-        return True, f"{len(got)} rows"
-    only_spark = list((a - b).elements())[:5]
-    only_sql = list((b - a).elements())[:5]
-    return False, f"spark {len(got)} rows, sql {len(expected)} rows; only spark {only_spark}; only sql {only_sql}"
+    if list(spark_df.columns) != cols:
+        return False, f"columns differ: spark {spark_df.columns} vs sql {cols}"
+    got = [tuple(r) for r in spark_df.collect()]
+    if rel is None:
+        a, b = Counter(got), Counter(tuple(r) for r in expected)
+        if a == b:
+            return True, f"{len(got)} rows"
+        return False, (
+            f"spark {len(got)} rows, sql {len(expected)} rows; "
+            f"only spark {list((a - b).elements())[:5]}; only sql {list((b - a).elements())[:5]}"
+        )
+    if len(got) != len(expected):
+        return False, f"spark {len(got)} rows, sql {len(expected)} rows"
+    for x, y in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)):
+        if not all(_close(u, v, rel) for u, v in zip(x, y)):
+            return False, f"first difference: spark {x} vs sql {y}"
+    return True, f"{len(got)} rows"
