@@ -8,16 +8,24 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import gate as G
+from starloom.plans import pipeline as P
+from starloom.operators.quality import QualityGateError
+from starloom.session import scratch_path
 from starloom.plans.retail import CUSTOMER, DATE, FACT, GEO, PRODUCT, SELLER, build_fact, build_retail_dimensions
 from starloom.sources.tables import RetailSources, load_parquet_sources
 
 
+log = logging.getLogger(__name__)
+
+
 def sources(spark: SparkSession, source_dir: str) -> RetailSources:
     return load_parquet_sources(spark, source_dir)
 
@@ -256,3 +264,37 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.approx_top_products(sources(spark, source_dir))
 
 
+# Publishing
+
+
+def star_schema_refresh(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Full refresh: build, gate, profile and publish the six star tables.
+
+    Tables and profile go under ``output_path`` (by default a new folder in
+    the session's shared checkpoint folder).  When the gate fails, nothing is
+    written, the failure (first failed check) is logged, and the result has
+    no rows.  :func:`starloom.plans.pipeline.refresh_star` raises instead.
+    """
+    out = output_path or scratch_path(spark, "star")
+    try:
+        return P.refresh_star(sources(spark, source_dir), f"{out}/tables", f"{out}/profile")
+    except QualityGateError as failed:
+        log.warning("star refresh stopped before writing: %s", failed)
+        return spark.createDataFrame([], P.WRITTEN_SCHEMA)
+
+
+def star_tables_write_readback(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publish the six tables (overwriting), read each back and compare (writes)."""
+    out = output_path or scratch_path(spark, "published")
+    return P.publish_and_read_back(sources(spark, source_dir), out)
+
+
+def profile_report_json(spark: SparkSession, source_dir: str, profile_path: str | None = None) -> DataFrame:
+    """Write the measure profile as JSON Lines and read it back (writes)."""
+    out = profile_path or scratch_path(spark, "profile")
+    return P.write_profile_report(sources(spark, source_dir), out)
+
+
+def build_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct keys of every registered dimension, built geography first."""
+    return P.dimension_summary(build_retail_dimensions(sources(spark, source_dir)))

@@ -60,10 +60,15 @@ def read_csv_by_name(spark: SparkSession, path: str | list[str], schema: StructT
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, nulls as empty fields."""
+    """Write ``df`` as CSV with a header, nulls as empty fields.
+
+    Leading and trailing spaces are kept (Spark trims them by default).
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_TEXT)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .csv(path)
