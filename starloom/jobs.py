@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import gate as G
+from starloom.plans import incremental as I
 from starloom.plans import pipeline as P
 from starloom.operators.quality import QualityGateError
 from starloom.session import scratch_path
@@ -298,3 +299,18 @@ def profile_report_json(spark: SparkSession, source_dir: str, profile_path: str
 def build_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct keys of every registered dimension, built geography first."""
     return P.dimension_summary(build_retail_dimensions(sources(spark, source_dir)))
+
+
+# Incremental dimensions
+
+DEFAULT_DATE_CUTOFF = "2023-07-01 00:00:00"
+
+
+def dim_date_incremental_merge(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_DATE_CUTOFF) -> DataFrame:
+    """Dim_Tempo from orders landed by ``cutoff``, extended with later days; old keys kept."""
+    return I.date_dimension_merged_at(sources(spark, source_dir), cutoff)
+
+
+def dim_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of each person's delivery address."""
+    return I.customer_history(sources(spark, source_dir))

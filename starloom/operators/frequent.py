@@ -24,6 +24,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.workers import ship_by_value
+
+ship_by_value(__name__)
+
 SUMMARY_SCHEMA = "column_name string, key string, rows long, is_total boolean"
 
 
