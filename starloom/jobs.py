@@ -17,7 +17,10 @@ from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import gate as G
 from starloom.plans import incremental as I
+from starloom.plans import learning as L
 from starloom.plans import pipeline as P
+from starloom.plans import quarantine as QL
+from starloom.operators.geo_trim import trim_outliers
 from starloom.operators.quality import QualityGateError
 from starloom.session import scratch_path
 from starloom.plans.retail import CUSTOMER, DATE, FACT, GEO, PRODUCT, SELLER, build_fact, build_retail_dimensions
@@ -314,3 +317,27 @@ def dim_date_incremental_merge(spark: SparkSession, source_dir: str, cutoff: str
 def dim_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of each person's delivery address."""
     return I.customer_history(sources(spark, source_dir))
+
+
+# Geography and learning
+
+
+def geo_center_outlier_trim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Robust centre per postal prefix, dropping points over 50 km from the mean until stable."""
+    return trim_outliers(sources(spark, source_dir).geo_points)
+
+
+def freight_value_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out error of a freight model against predicting the mean freight."""
+    return L.freight_value_regression(sources(spark, source_dir))
+
+
+def order_cancellation_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out AUC and accuracy of a model flagging orders that end canceled or unavailable."""
+    return L.order_cancellation_classifier(sources(spark, source_dir))
+
+
+def purchase_lines_quarantine(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Split purchase lines into an accepted and a quarantine table (writes); all lines with reasons."""
+    out = output_path or scratch_path(spark, "quarantine")
+    return QL.quarantine_lines(sources(spark, source_dir), f"{out}/accepted", f"{out}/quarantine")
