@@ -31,20 +31,34 @@ HotKeys = dict[str, list[tuple[str, int]]]
 _KEY, _BUCKETS, _SALT, _SALT_R = "__hot_key", "__hot_buckets", "__salt", "__salt_lookup"
 
 
+# Rows one task handles without strain; a key below this is never split.
+MIN_HOT_ROWS = 1_000_000
+
+
 def find_hot_keys(
-    df: DataFrame, columns: Sequence[str], partitions: int | None = None, hot_share: float = 0.01
+    df: DataFrame,
+    columns: Sequence[str],
+    partitions: int | None = None,
+    hot_share: float = 0.01,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> HotKeys:
     """Keys of ``columns`` in ``df`` larger than one task's share of rows.
 
     A key is hot when it holds more than ``min(hot_share, 1/partitions)`` of
-    the rows; it gets ``ceil(rows * partitions / n)`` buckets (at least 2, at
-    most ``partitions``).  One pass over the columns, bounded memory per task.
+    the rows and more than ``min_rows`` rows; it gets ``ceil(rows *
+    partitions / n)`` buckets (at least 2, at most ``partitions``).  One pass
+    over the columns with bounded memory per task, skipped when the whole
+    input has no more than ``min_rows`` rows (a row count, which Parquet
+    answers from file footers).
     """
+    hot: HotKeys = {c: [] for c in columns}
+    n_rows = df.count()
+    if n_rows <= min_rows:
+        return hot
     p = partitions or shuffle_partitions(df.sparkSession)
-    share = min(hot_share, 1.0 / p)
+    share = max(min(hot_share, 1.0 / p), min_rows / n_rows)
     hitters, n = heavy_hitters(df, columns, report_share=share, error_share=share / 2)
     per_task = max(1.0, n / p)
-    hot: HotKeys = {c: [] for c in columns}
     for r in hitters.collect():
         buckets = int(min(p, max(2, math.ceil(r.rows / per_task))))
         hot[r.column_name].append((r.key, buckets))

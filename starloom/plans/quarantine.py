@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import find_hot_keys, salted_join
+from starloom.operators.skew import MIN_HOT_ROWS, find_hot_keys, salted_join
 from starloom.sources.tables import RetailSources
 
 RULES = ("orphan_order", "unknown_product", "unknown_seller", "null_price", "negative_price", "negative_freight")
@@ -25,10 +25,10 @@ def _known(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.select(F.col(column).alias(f"__{flag}")).where(F.col(f"__{flag}").isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def annotate_lines(src: RetailSources, balance_hot_keys: bool = True) -> DataFrame:
+def annotate_lines(src: RetailSources, balance_hot_keys: bool = True, hot_min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Every purchase line with ``reasons`` (broken rules, in rule order) and ``quarantined``."""
     lines = src.purchase_lines.select(*LINE_COLUMNS)
-    hot = find_hot_keys(lines, ["product_id", "seller_id"]) if balance_hot_keys else {}
+    hot = find_hot_keys(lines, ["product_id", "seller_id"], min_rows=hot_min_rows) if balance_hot_keys else {}
     out = lines.join(_known(src.purchases, "order_id", "has_order"), lines["order_id"] == F.col("__has_order"), "left")
     out = salted_join(out, _known(src.products, "product_id", "has_product"), "product_id", "__has_product", "left", hot.get("product_id"), LINE_COLUMNS)
     out = salted_join(out, _known(src.merchants, "seller_id", "has_seller"), "seller_id", "__has_seller", "left", hot.get("seller_id"), LINE_COLUMNS)
