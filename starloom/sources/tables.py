@@ -96,7 +96,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(path), name)
+    """Read ``name`` from Parquet with its declared schema (no schema inference job).
+
+    Landed tables are read with ``loaded_at``.
+    """
+    schema = schema_of(name, with_landing=name in LANDED_TABLES)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_parquet_sources(spark: SparkSession, folder: str, names: dict[str, str] | None = None) -> RetailSources:
