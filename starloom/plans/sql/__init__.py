@@ -34,9 +34,14 @@ def is_exact(name: str) -> bool:
     return ROUNDED_MARKER not in _read(name).splitlines()[:3]
 
 
+def star_ctes() -> str:
+    """The common table expressions of the retail star."""
+    return _read("star")
+
+
 def statement(name: str) -> str:
     """The full SQL statement of query ``name``."""
     body = _read(name)
     if body.lstrip().startswith(STAR_MARKER):
-        return "WITH\n" + _read("star") + "\n" + body
+        return "WITH\n" + star_ctes() + "\n" + body
     return body

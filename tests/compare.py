@@ -24,6 +24,12 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+def _hashable(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_hashable(x) for x in v)
+    return v
+
+
 def _sort_key(row):
     out = []
     for v in row:
@@ -49,9 +55,10 @@ def same_rows(spark_df, sql: str, folder: str, rel: float | None = None) -> tupl
     cols, expected = duckdb_rows(sql, folder)
     if list(spark_df.columns) != cols:
         return False, f"columns differ: spark {spark_df.columns} vs sql {cols}"
-    got = [tuple(r) for r in spark_df.collect()]
+    got = [_hashable(r) for r in spark_df.collect()]
+    expected = [_hashable(r) for r in expected]
     if rel is None:
-        a, b = Counter(got), Counter(tuple(r) for r in expected)
+        a, b = Counter(got), Counter(expected)
         if a == b:
             return True, f"{len(got)} rows"
         return False, (
