@@ -1,8 +1,8 @@
 """Declared source tables of the retail model and how to load them.
 
 Every source has a fixed schema that is applied on read; nothing is inferred.
-Rows that land over time carry an extra ``loaded_at`` column, which is kept
-when present.  Keys are not enforced: ids may repeat and references may
+Rows that land over time (purchases and their lines) carry an extra
+``loaded_at`` column.  Keys are not enforced: ids may repeat and references may
 dangle, which the dimension builders and the quality checks expect.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared column names and types of the seven sources, in file order.
@@ -83,18 +82,6 @@ class RetailSources:
         return RetailSources(**{**self.as_dict(), **tables})
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` in declared order, cast to their types.
-
-    ``loaded_at`` is kept when the input has it.
-    """
-    schema = schema_of(name)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    if LANDED_COLUMN in df.columns:
-        cols.append(F.col(LANDED_COLUMN).cast("timestamp_ntz").alias(LANDED_COLUMN))
-    return df.select(*cols)
-
-
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``name`` from Parquet with its declared schema (no schema inference job).
 
@@ -122,7 +109,7 @@ def load_sources(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet
 
     ``fmt`` is ``parquet`` or ``csv`` (CSV files with a header, bound by
     position to the declared schema as :func:`starloom.sources.csv.read_csv_declared`
-    does).
+    does).  Landed tables are read with their trailing ``loaded_at`` column.
     """
     from starloom.sources.csv import read_csv_declared
 
@@ -134,7 +121,7 @@ def load_sources(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet
         if fmt == "parquet":
             tables[n] = read_parquet_table(spark, paths[n], n)
         elif fmt == "csv":
-            tables[n] = read_csv_declared(spark, paths[n], schema_of(n))
+            tables[n] = read_csv_declared(spark, paths[n], schema_of(n, with_landing=n in LANDED_TABLES))
         else:
             raise ValueError(f"unsupported source format {fmt!r}")
     return RetailSources(**tables)
