@@ -7,9 +7,10 @@ joins), so a row whose needed key is null drops out.
 Plans pre-aggregate the fact by the surrogate keys they need before joining
 dimensions back, so the joins see one row per key combination instead of one
 per sale, and a hot product or seller no longer means a hot join partition.
-Money is summed exactly (:mod:`starloom.plans.measures`).  Calendar lookups
-broadcast Dim_Tempo, which holds one row per purchase day and so stays small
-whatever the sales volume.
+Money is summed exactly (:mod:`starloom.plans.measures`).  No side is
+broadcast by hint: adaptive execution measures each side after its shuffle
+and broadcasts the small ones (Dim_Tempo has one row per purchase day),
+falling back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -39,8 +40,7 @@ def default_star(src: RetailSources, balance_hot_keys: bool = True) -> dict[str,
 
 
 def _dim(star: Star, name: str, key: str, *cols: str) -> DataFrame:
-    df = star[name].select(key, *cols)
-    return F.broadcast(df) if name == DATE else df
+    return star[name].select(key, *cols)
 
 
 def _keyed(fact: DataFrame, *keys: str) -> DataFrame:

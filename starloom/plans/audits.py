@@ -182,7 +182,7 @@ def status_values(src: RetailSources, accepted: tuple[str, ...] = ACCEPTED_ORDER
 def untranslated_categories(src: RetailSources) -> DataFrame:
     """Local categories (null included) that equal no translated category exactly."""
     per_product = src.products.groupBy("product_category_name", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    names = F.broadcast(src.category_names.select(F.col("product_category_name").alias("__name")).distinct())
+    names = src.category_names.select(F.col("product_category_name").alias("__name")).distinct()
     missing = per_product.join(names, per_product["product_category_name"] == names["__name"], "left_anti")
     return missing.groupBy("product_category_name").agg(
         F.sum("n").cast("bigint").alias("product_rows"), F.count(F.lit(1)).alias("products")

@@ -120,10 +120,11 @@ def product_rows(src: RetailSources, built: Mapping[str, DataFrame]) -> DataFram
     """Product, English category label and photo count.
 
     The translation list has one row per local category and does not grow
-    with sales, so it is broadcast.  Matching is exact (case and spaces
-    count); no match, a null category or an empty English name is ``N/A``.
+    with sales; Spark broadcasts it after estimating its size.  Matching is
+    exact (case and spaces count); no match, a null category or an empty
+    English name is ``N/A``.
     """
-    names = F.broadcast(src.category_names.select("product_category_name", "product_category_name_english"))
+    names = src.category_names.select("product_category_name", "product_category_name_english")
     return src.products.join(names, "product_category_name", "left").select(
         F.col("product_id").alias("id_negocio_produto"),
         category_label("product_category_name_english").alias("categoria_produto"),
