@@ -21,7 +21,6 @@ from starloom.sources.tables import RetailSources
 
 def stage_lookups(src: RetailSources, work_path: str, customer_lookup: str = "person") -> dict[str, str]:
     """Write the static order side and key lookups the stream joins against."""
-    spark = src.purchases.sparkSession
     dims = build_retail_dimensions(src)
     staged = {
         "orders": order_side(src, dims, customer_lookup, None),
@@ -32,7 +31,6 @@ def stage_lookups(src: RetailSources, work_path: str, customer_lookup: str = "pe
     for name, df in staged.items():
         paths[name] = f"{work_path.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(paths[name])
-    spark.catalog.clearCache()
     return paths
 
 
