@@ -159,12 +159,12 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     The report itself never fails; :func:`starloom.operators.quality.enforce`
     (run by the pipeline) raises at its first failed check.
     """
-    return G.star_gate_report(_default(spark, source_dir))
+    return G.computed_gate_report(_default(spark, source_dir))
 
 
 def quality_gate_all_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gate report with integrity checked for all four fact keys (16 checks)."""
-    return G.star_gate_report(_default(spark, source_dir), all_foreign_keys=True)
+    return G.computed_gate_report(_default(spark, source_dir), all_foreign_keys=True)
 
 
 def profile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
