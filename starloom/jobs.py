@@ -339,3 +339,8 @@ def purchase_lines_quarantine(spark: SparkSession, source_dir: str, output_path:
     """Split purchase lines into an accepted and a quarantine table (writes); all lines with reasons."""
     out = output_path or scratch_path(spark, "quarantine")
     return QL.quarantine_lines(sources(spark, source_dir), f"{out}/accepted", f"{out}/quarantine")
+
+
+def seller_delivery_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state, revenue delivered inside the state and the share shipped to other states."""
+    return A.seller_delivery_footprint(_exact(spark, source_dir))

@@ -442,3 +442,33 @@ def measure_drift_by_month(star: Star) -> DataFrame:
     return monthly.select(
         "ano", "mes", "count", "mean", "stddev", "min", "max", ratio(F.col("mean") - prev, prev, 100.0).alias("mean_change_pct")
     )
+
+
+def seller_delivery_footprint(star: Star) -> DataFrame:
+    """Per seller state: revenue, revenue delivered within the state, and the share sent elsewhere.
+
+    A line counts as within the state when the customer's state equals the
+    seller's (null states never match).  Rows need both the seller and the
+    customer key.
+    """
+    pre = (
+        _keyed(star[FACT], "id_vendedor", "id_cliente")
+        .groupBy("id_vendedor", "id_cliente")
+        .agg(money_sum("preco").alias("receita"), F.count(F.lit(1)).alias("linhas"))
+    )
+    joined = pre.join(_dim(star, SELLER, "id_vendedor", "estado_vendedor"), "id_vendedor").join(
+        _dim(star, CUSTOMER, "id_cliente", "estado_cliente"), "id_cliente"
+    )
+    local = F.col("estado_vendedor") == F.col("estado_cliente")
+    out = joined.groupBy("estado_vendedor").agg(
+        as_double(F.sum("receita")).alias("receita"),
+        as_double(F.coalesce(F.sum(F.when(local, F.col("receita"))), F.lit(0).cast("decimal(38,6)"))).alias("receita_no_estado"),
+        F.sum("linhas").cast("bigint").alias("linhas"),
+    )
+    return out.select(
+        "estado_vendedor",
+        "receita",
+        "receita_no_estado",
+        ratio(F.col("receita") - F.col("receita_no_estado"), F.col("receita"), 100.0).alias("fora_do_estado_pct"),
+        "linhas",
+    )
