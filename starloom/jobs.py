@@ -21,7 +21,17 @@ from starloom.plans import incremental as I
 from starloom.plans import learning as L
 from starloom.plans import pipeline as P
 from starloom.plans import quarantine as QL
-from starloom.plans.retail import CUSTOMER, DATE, FACT, GEO, PRODUCT, SELLER, build_fact, build_retail_dimensions
+from starloom.plans.retail import (
+    CUSTOMER,
+    DATE,
+    FACT,
+    GEO,
+    PRODUCT,
+    SELLER,
+    build_fact,
+    build_retail_dimensions,
+    line_hot_keys,
+)
 from starloom.session import scratch_path
 from starloom.sources.tables import RetailSources, load_parquet_sources
 
@@ -87,7 +97,10 @@ def revenue_by_category_year_default(spark: SparkSession, source_dir: str) -> Da
 def fanout_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     dims = build_retail_dimensions(src)
-    return A.fanout_inflation(build_fact(src, dims, "person"), build_fact(src, dims, "exact"))
+    hot = line_hot_keys(src)
+    return A.fanout_inflation(
+        build_fact(src, dims, "person", line_hot=hot), build_fact(src, dims, "exact", line_hot=hot)
+    )
 
 
 def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -230,6 +230,7 @@ def build_fact(
     customer_lookup: str = "person",
     balance_hot_keys: bool = True,
     hot_min_rows: int = MIN_HOT_ROWS,
+    line_hot: HotKeys | None = None,
 ) -> DataFrame:
     """Fato_Vendas: one row per pairing of line, order row, shopper row and matches.
 
@@ -242,9 +243,11 @@ def build_fact(
 
     ``balance_hot_keys`` runs a bounded heavy-hitter pass over the lines (and
     the shoppers) to split hot keys in the lookup joins; keys under
-    ``hot_min_rows`` rows are never split.
+    ``hot_min_rows`` rows are never split.  ``line_hot`` passes hot products
+    and sellers found earlier (for instance when building both facts).
     """
-    line_hot = line_hot_keys(src, hot_min_rows) if balance_hot_keys else None
+    if line_hot is None and balance_hot_keys:
+        line_hot = line_hot_keys(src, hot_min_rows)
     person_hot = person_hot_keys(src, hot_min_rows) if balance_hot_keys and customer_lookup == "person" else None
     orders = order_side(src, dims, customer_lookup, person_hot)
     lines = line_side(src, dims, line_hot)
