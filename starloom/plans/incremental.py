@@ -22,9 +22,19 @@ PURCHASE_SCHEMA = f"{SOURCE_SCHEMAS['purchases']}, loaded_at TIMESTAMP_NTZ"
 LINE_SCHEMA = f"{SOURCE_SCHEMAS['purchase_lines']}, loaded_at TIMESTAMP_NTZ"
 
 
-def merge_purchases(spark: SparkSession, landing: str, state_root: str, stop_after: int | None = None) -> list[int]:
+def merge_purchases(
+    spark: SparkSession, landing: str, state_root: str, stop_after: int | None = None, compact_every: int | None = None
+) -> list[int]:
     """Merge landed order snapshots into the current-orders log."""
-    return merge_batches(spark, {"purchases": landing}, ChangeLog(spark, state_root), {"purchases": ORDER_KEY}, stop_after)
+    return merge_batches(
+        spark,
+        {"purchases": landing},
+        ChangeLog(spark, state_root),
+        {"purchases": ORDER_KEY},
+        stop_after,
+        compact_every,
+        {"purchases": PURCHASE_SCHEMA},
+    )
 
 
 def current_orders(spark: SparkSession, state_root: str) -> DataFrame:
@@ -34,7 +44,12 @@ def current_orders(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def merge_sales(
-    spark: SparkSession, lines_landing: str, purchases_landing: str, state_root: str, stop_after: int | None = None
+    spark: SparkSession,
+    lines_landing: str,
+    purchases_landing: str,
+    state_root: str,
+    stop_after: int | None = None,
+    compact_every: int | None = None,
 ) -> list[int]:
     """Merge landed line and order batches (one commit per batch id for both)."""
     return merge_batches(
@@ -43,6 +58,8 @@ def merge_sales(
         ChangeLog(spark, state_root),
         {"purchase_lines": LINE_KEY, "purchases": ORDER_KEY},
         stop_after,
+        compact_every,
+        {"purchase_lines": LINE_SCHEMA, "purchases": PURCHASE_SCHEMA},
     )
 
 

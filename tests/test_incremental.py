@@ -56,3 +56,19 @@ def test_incremental_sales_lines(spark, workdir):
         F.to_date("order_purchase_timestamp").alias("data"),
     )
     assert _same(got, expected)
+
+
+def test_snapshots_do_not_change_the_current_state(spark, workdir):
+    src = jobs.sources(spark, data_dir("sf0.001"))
+    cuts = cut_points(src.purchase_lines, 5)
+    lines, orders = f"{workdir}/lines", f"{workdir}/orders"
+    land(src.purchase_lines, lines, cuts)
+    land(src.purchases, orders, cuts)
+    plain, compacted = f"{workdir}/plain", f"{workdir}/compacted"
+    inc.merge_sales(spark, lines, orders, plain)
+    inc.merge_sales(spark, lines, orders, compacted, stop_after=3, compact_every=2)
+    inc.merge_sales(spark, lines, orders, compacted, compact_every=2)
+    log = ChangeLog(spark, compacted)
+    assert log.snapshot_of("purchases") is not None
+    assert _same(inc.current_sales_lines(spark, compacted), inc.current_sales_lines(spark, plain))
+    assert _same(inc.current_orders(spark, compacted), inc.current_orders(spark, plain))
