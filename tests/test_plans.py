@@ -38,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark):
 def test_pushdown_of_filters(spark):
     plan = _plan(jobs.orphan_purchase_lines(spark, data_dir("sf0.001")))
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["revenue_by_category_year", "fact_sales", "fact_sales_exact", "daily_revenue_rolling_7d", "monthly_revenue_growth"]
+)
+def test_no_ordered_window(spark, name):
+    """Rolling and month-over-month figures come from joins and aggregates, not ordered windows."""
+    assert "Window" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))

@@ -99,3 +99,21 @@ def test_approx_quantiles_rank_error(spark):
             target = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == val]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_exact_lookup_conserves_pairings(spark):
+    """Each (line, order row, shopper row) pairing yields one row per product and seller match."""
+    src = jobs.sources(spark, data_dir("sf0.01"))
+    dims = build_retail_dimensions(src)
+    fact = build_fact(src, dims, "exact")
+    prod = dims["Dim_Produto"].groupBy(F.col("id_negocio_produto").alias("product_id")).agg(F.count(F.lit(1)).alias("np"))
+    sell = dims["Dim_Vendedor"].groupBy(F.col("id_negocio_vendedor").alias("seller_id")).agg(F.count(F.lit(1)).alias("ns"))
+    pairings = (
+        src.purchase_lines.join(src.purchases.select("order_id", "customer_id"), "order_id")
+        .join(src.shoppers.select("customer_id"), "customer_id")
+        .join(prod, "product_id", "left")
+        .join(sell, "seller_id", "left")
+    )
+    expected = pairings.agg(F.sum(F.coalesce("np", F.lit(1)) * F.coalesce("ns", F.lit(1)))).first()[0]
+    assert fact.count() == expected
+    assert fact.where("id_cliente IS NULL").count() == 0
