@@ -5,7 +5,7 @@ the models see the same lines the reports count.  Rows are split into
 training and held-out sets by a hash of the order id (about 80/20), which is
 deterministic: reruns and other partitionings give the same split.  Both
 jobs return the held-out quality of the model next to a naive baseline, so
-a reader can judge whether the model is worth using.
+a reader can decide whether the model is worth using.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, written independently of the Spark plans.
+"""Independent SQL statements of what the queries return, written apart from the Spark plans.
 
 Each ``<query>.sql`` file states what one query returns in plain SQL (DuckDB
 dialect) over the source tables registered as views under their names.  A
