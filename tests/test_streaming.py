@@ -88,3 +88,9 @@ def test_daily_revenue_cutoff(spark, src, workdir):
         else:
             want[r.d] = (money, n, late + 1)
     assert got == {d: (float(m), n, late) for d, (m, n, late) in want.items()}
+    emitted = daily_revenue.closed_days(spark, out).collect()
+    assert len(emitted) == len({r.data for r in emitted}) > 0
+    last_landing = max(r.loaded_at for r in lines)
+    closed = {d for d in want if dt.datetime.combine(d + dt.timedelta(days=4), dt.time()) < last_landing}
+    assert {r.data for r in emitted} == closed
+    assert all((r.receita, r.linhas) == got[r.data][:2] for r in emitted)
