@@ -5,16 +5,23 @@ builds them: paired with its orders and shoppers rows and given product,
 seller, customer and date keys from the (static) dimensions.  The static
 side is written once to the work folder before the stream starts, so each
 micro-batch joins against stored tables instead of recomputing the order
-enrichment.  The Parquet file sink commits each micro-batch with the
-checkpoint, so stops, restarts and replays neither lose nor double rows.
+enrichment.
+
+Each micro-batch runs as an ordinary batch plan (``foreachBatch``): the batch
+meets the orders first, and adaptive execution can broadcast the small batch
+against a scan of the staged orders instead of shuffling them every time.
+The rows of micro-batch ``b`` go to partition ``batch=b`` of the output,
+overwritten if the batch is replayed, and the checkpoint records progress, so
+stops, restarts and replays neither lose nor double rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.changelog import BATCH
 from starloom.plans.retail import FACT_COLUMNS, PRODUCT, SELLER, build_retail_dimensions, order_side
 from starloom.sources.tables import RetailSources
 
@@ -35,10 +42,10 @@ def stage_lookups(src: RetailSources, work_path: str, customer_lookup: str = "pe
 
 
 def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Fact rows of (streaming or static) ``lines`` against staged lookups."""
-    out = lines.join(products, lines["product_id"] == products["__product"], "left")
+    """Fact rows of ``lines`` against staged lookups: orders first, then product and seller keys."""
+    out = lines.join(orders, "order_id", "inner")
+    out = out.join(products, out["product_id"] == products["__product"], "left")
     out = out.join(sellers, out["seller_id"] == sellers["__seller"], "left")
-    out = out.join(orders, "order_id", "inner")
     return out.select(
         "id_produto",
         "id_cliente",
@@ -51,18 +58,33 @@ def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame, sellers:
     ).select(*FACT_COLUMNS)
 
 
+def _append(staged: dict[str, str], output_path: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        orders, products, sellers = (spark.read.parquet(staged[n]) for n in ("orders", "products", "sellers"))
+        rows = fact_rows(batch, orders, products, sellers).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(output_path)
+        )
+
+    return run
+
+
 def start_fact_append(
     lines_stream: DataFrame, staged: dict[str, str], output_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Start appending fact rows for every landed line; processes what has landed, then stops."""
-    spark = lines_stream.sparkSession
-    orders, products, sellers = (spark.read.parquet(staged[n]) for n in ("orders", "products", "sellers"))
     return (
-        fact_rows(lines_stream, orders, products, sellers)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        lines_stream.writeStream.foreachBatch(_append(staged, output_path))
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def appended_fact(spark: SparkSession, output_path: str) -> DataFrame:
+    """The fact rows appended so far."""
+    return spark.read.parquet(output_path).select(*FACT_COLUMNS)

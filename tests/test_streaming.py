@@ -61,7 +61,7 @@ def test_fact_append_equals_batch_fact(spark, src, workdir):
     drain(fact_append.start_fact_append(landed_stream(spark, path, "purchase_lines"), staged, out, ckpt))
     rest()
     drain(fact_append.start_fact_append(landed_stream(spark, path, "purchase_lines"), staged, out, ckpt))
-    assert _same(spark.read.parquet(out), build_fact(src, build_retail_dimensions(src), "person"))
+    assert _same(fact_append.appended_fact(spark, out), build_fact(src, build_retail_dimensions(src), "person"))
 
 
 def test_daily_revenue_cutoff(spark, src, workdir):
