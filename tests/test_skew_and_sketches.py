@@ -117,3 +117,10 @@ def test_exact_lookup_conserves_pairings(spark):
     expected = pairings.agg(F.sum(F.coalesce("np", F.lit(1)) * F.coalesce("ns", F.lit(1)))).first()[0]
     assert fact.count() == expected
     assert fact.where("id_cliente IS NULL").count() == 0
+
+
+def test_salted_exchange_in_plan(spark):
+    src = jobs.sources(spark, data_dir("sf0.01"))
+    fact = build_fact(src, build_retail_dimensions(src), "exact", hot_min_rows=0)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" in plan and "__salt" in plan
