@@ -18,3 +18,45 @@ def test_outliers_are_trimmed_until_stable(spark):
     two = out[2]
     assert (two.pontos, two.descartados, two.passos) == (2, 0, 0)
     assert (out[3].pontos, out[3].descartados, out[3].passos) == (1, 0, 1)
+
+
+def _brute_force(points):
+    import numpy as np
+
+    def hav(a, b, c, d):
+        p1, p2 = np.radians(a), np.radians(c)
+        x = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((np.radians(d) - np.radians(b)) / 2) ** 2
+        return 2 * 6371.0 * np.arcsin(np.minimum(1.0, np.sqrt(x)))
+
+    out = {}
+    for prefix, grp in points.groupby("geolocation_zip_code_prefix"):
+        lat = grp.geolocation_lat.astype("float64").to_numpy()
+        lng = grp.geolocation_lng.astype("float64").to_numpy()
+        kept, steps = np.ones(len(lat), bool), 0
+        while True:
+            far = kept & (hav(lat, lng, lat[kept].mean(), lng[kept].mean()) > 50)
+            if far.sum() == kept.sum():
+                break
+            steps += 1
+            if not far.any():
+                break
+            kept &= ~far
+        out[int(prefix)] = (lat[kept].mean(), lng[kept].mean(), int(kept.sum()), int((~kept).sum()), steps)
+    return out
+
+
+def test_matches_brute_force_on_odd_sample(spark):
+    import pandas as pd
+
+    from tests.conftest import data_dir
+
+    path = f"{data_dir('odd')}/geo_points.parquet"
+    points = pd.read_parquet(path).dropna(subset=["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"])
+    want = _brute_force(points)
+    got = {r.prefix: r for r in trim_outliers(spark.read.parquet(path)).collect()}
+    assert set(got) == set(want)
+    assert sum(w[3] for w in want.values()) > 0
+    for prefix, (lat, lng, kept, dropped, steps) in want.items():
+        r = got[prefix]
+        assert (r.pontos, r.descartados, r.passos) == (kept, dropped, steps)
+        assert math.isclose(r.latitude, lat, rel_tol=1e-9) and math.isclose(r.longitude, lng, rel_tol=1e-9)
