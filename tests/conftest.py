@@ -35,4 +35,8 @@ def workdir():
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """The folder of one sample; ``odd`` (nulls, repeats) is skipped when it is not there."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(folder):
+        pytest.skip("no odd sample next to the scale folders")
+    return folder
