@@ -39,14 +39,17 @@ log = logging.getLogger(__name__)
 
 
 def sources(spark: SparkSession, source_dir: str) -> RetailSources:
+    """The seven source tables of the folder, read with their declared schemas."""
     return load_parquet_sources(spark, source_dir)
 
 
 def _exact(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The star with the exact customer lookup."""
     return A.exact_star(sources(spark, source_dir))
 
 
 def _default(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The star with the source system's customer lookup."""
     return A.default_star(sources(spark, source_dir))
 
 
@@ -54,31 +57,38 @@ def _default(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def dim_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dim_Geolocalizacao: mean point per postal prefix, with its key."""
     return build_retail_dimensions(sources(spark, source_dir))[GEO]
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dim_Cliente: distinct person-and-address rows with their geography key."""
     return build_retail_dimensions(sources(spark, source_dir))[CUSTOMER]
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dim_Produto: product, English category label and photo count."""
     return build_retail_dimensions(sources(spark, source_dir))[PRODUCT]
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dim_Vendedor: distinct seller-and-address rows with their geography key."""
     return build_retail_dimensions(sources(spark, source_dir))[SELLER]
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dim_Tempo: one row per purchase day with calendar attributes."""
     return build_retail_dimensions(sources(spark, source_dir))[DATE]
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fato_Vendas with the source system's customer lookup (person only, fan-out kept)."""
     src = sources(spark, source_dir)
     return build_fact(src, build_retail_dimensions(src), "person")
 
 
 def fact_sales_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fato_Vendas with the exact customer lookup (the order's own customer record)."""
     src = sources(spark, source_dir)
     return build_fact(src, build_retail_dimensions(src), "exact")
 
@@ -87,14 +97,17 @@ def fact_sales_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per category label and year: the star's flagship question."""
     return A.revenue_by_category_year(_exact(spark, source_dir))
 
 
 def revenue_by_category_year_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship question on the default-lookup fact, fan-out included."""
     return A.revenue_by_category_year(_default(spark, source_dir))
 
 
 def fanout_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the default customer lookup inflates lines and revenue against the exact one."""
     src = sources(spark, source_dir)
     dims = build_retail_dimensions(src)
     hot = line_hot_keys(src)
@@ -104,62 +117,77 @@ def fanout_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, freight, distinct orders and lines per customer state and month."""
     return A.revenue_by_state_month(_exact(spark, source_dir))
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the highest revenue."""
     return A.top_sellers_by_revenue(_exact(spark, source_dir))
 
 
 def seller_customer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines from each seller state to each customer state."""
     return A.seller_customer_state_flows(_exact(spark, source_dir))
 
 
 def average_ticket_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and revenue per order for each weekday."""
     return A.average_ticket_by_weekday(_exact(spark, source_dir))
 
 
 def orders_by_quarter_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and lines per year, quarter and stored status."""
     return A.orders_by_quarter_status(_exact(spark, source_dir))
 
 
 def daily_revenue_rolling_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per day and over the trailing seven calendar days."""
     return A.daily_revenue_rolling_7d(_exact(spark, source_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the calendar month before."""
     return A.monthly_revenue_growth(_exact(spark, source_dir))
 
 
 def category_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of revenue within its customer state."""
     return A.category_share_by_state(_exact(spark, source_dir))
 
 
 def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and largest seller-to-customer distance of sold lines per customer state."""
     return A.seller_customer_distance(_exact(spark, source_dir))
 
 
 def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price per category."""
     return A.freight_ratio_by_category(_exact(spark, source_dir))
 
 
 def seller_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each seller's first and last sale day, active days and orders."""
     return A.seller_activity_span(_exact(spark, source_dir))
 
 
 def category_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of categories bought in the same order, with the orders holding both."""
     return A.category_pairs_in_orders(_exact(spark, source_dir))
 
 
 def price_bands_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per category and fixed price band."""
     return A.price_bands_by_category(_exact(spark, source_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's spend, orders, spend per order and first and last day."""
     return A.customer_lifetime_value(_exact(spark, source_dir))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile price per category, within a rank error."""
     return A.approx_price_quantiles_by_category(_exact(spark, source_dir))
 
 
@@ -181,10 +209,12 @@ def quality_gate_all_foreign_keys(spark: SparkSession, source_dir: str) -> DataF
 
 
 def profile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of price and freight on the fact."""
     return G.measure_profile(_default(spark, source_dir)[FACT])
 
 
 def measure_drift_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price statistics and the mean's change against the previous month present."""
     return A.measure_drift_by_month(_default(spark, source_dir))
 
 
@@ -192,90 +222,112 @@ def measure_drift_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in every column of every source."""
     return Q.null_counts(sources(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus rows per implied key of each source."""
     return Q.key_uniqueness(sources(spark, source_dir))
 
 
 def check_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose reference is null or finds no parent, per source reference."""
     return Q.dangling_references(sources(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses outside the accepted list, with their row counts."""
     return Q.unaccepted_statuses(sources(spark, source_dir))
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative prices and freight values of purchase lines."""
     return Q.negative_measures(sources(spark, source_dir))
 
 
 def raw_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gate's check kinds over the raw sources, reported without failing."""
     return Q.raw_source_checks(sources(spark, source_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows repeated verbatim in each source."""
     return Q.duplicate_rows(sources(spark, source_dir))
 
 
 def status_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored status spelling and the accepted value it means once cleaned."""
     return Q.status_values(sources(spark, source_dir))
 
 
 def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local categories without an English name, which end up labelled N/A."""
     return Q.untranslated_categories(sources(spark, source_dir))
 
 
 def product_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids recorded with conflicting attributes."""
     return Q.product_conflicts(sources(spark, source_dir))
 
 
 def geo_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer and seller records whose postal prefix is missing or unknown."""
     return Q.geo_coverage_gaps(sources(spark, source_dir))
 
 
 def multi_address_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons recorded with more than one address."""
     return Q.multi_address_customers(sources(spark, source_dir))
 
 
 def orphan_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase lines whose order is unknown, which the fact drops."""
     return Q.orphan_purchase_lines(sources(spark, source_dir))
 
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late order rows land after their purchase, per purchase month."""
     return Q.late_arrivals(sources(spark, source_dir))
 
 
 def distinct_buyers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying persons and orders per purchase year, exactly."""
     return Q.distinct_buyers_by_year(sources(spark, source_dir))
 
 
 def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons with two or more orders, with first and last purchase time."""
     return Q.repeat_buyers(sources(spark, source_dir))
 
 
 def first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of the persons who first bought in each month."""
     return Q.first_purchase_cohorts(sources(spark, source_dir))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of distinct lines."""
     return Q.basket_size_distribution(sources(spark, source_dir))
 
 
 def category_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display labels of the English category names."""
     return Q.category_labels(sources(spark, source_dir))
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying persons per month, estimated with an HLL sketch."""
     return Q.approx_distinct_buyers_by_month(sources(spark, source_dir))
 
 
 def approx_unique_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct order-line keys, to decide whether an exact check is needed."""
     return Q.approx_unique_key_check(sources(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding over one percent of all lines, with approximate counts."""
     return Q.approx_top_products(sources(spark, source_dir))
 
 
