@@ -28,6 +28,9 @@ class TextEncoder(dict):
         self.limit = limit
         self.end = b"" if end_id is None else np.uint32(end_id).tobytes()
         apart = self._ids("One,") == self._ids("One") + self._ids(",")
+        model = self.tokenizer.model
+        plain = ["thing", "shelter", "quizzes"]
+        self.split = model.tokenize if all(self._ids(w) == _packed(model.tokenize(w)) for w in plain) else None
         self.by_word = apart and self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
 
     def _ids(self, text: str) -> bytes:
@@ -35,7 +38,9 @@ class TextEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,!?;:")
-        if stem and stem != word and stem.decode().isalpha():  # letters and marks at their end are always apart
+        if self.split and word.isalpha() and word.islower():  # ASCII letters reach the model as they are
+            ids = _packed(self.split(word.decode()))
+        elif stem and stem != word and stem.decode().isalpha():  # letters and marks at their end are always apart
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = self._ids(word.decode())
@@ -53,6 +58,10 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, text.split())) + self.end
 
 
+def _packed(tokens: list) -> bytes:
+    return np.array([t.id for t in tokens], "<u4").tobytes()
+
+
 class SharedEncoder:
     """A tokenizer sent to the workers by broadcast, so they need not see its file.
 
