@@ -29,6 +29,8 @@ from starloom.llm.text import texts
 from starloom.llm.tokens import SharedEncoder
 
 MAGIC = b"TOKRANK1"
+#: Tokenizers hardly have more ids than this; larger ones are ranked by a slower way to the same file.
+VOCABULARY = 1 << 22
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -41,7 +43,12 @@ def _byte_masks() -> np.ndarray:
 
 def encode_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """The bytes of a file with the documents' ids (uint32), one document after the other."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < VOCABULARY:  # counted without sorting
+        counts = np.bincount(ids)
+        distinct = np.flatnonzero(counts)
+        counts, place = counts[distinct], (np.cumsum(counts > 0) - 1)[ids]
+    else:
+        distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), "<u4")
     rank[order] = np.arange(len(order), dtype="<u4")
