@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text import gathered, texts, with_text_size
+from starloom.llm.text import texts, text_bytes
 
 ORDER = 5
 ROOT_ORDER = 2
@@ -217,10 +217,21 @@ def _roots(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the symbols after ``ROOT_ORDER`` bytes in the training texts: at most 2**24 numbers."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, 4_000_000):
-            keys, _ = contexts([normalised(t)[1] for t in texts(table.column("text"))], ROOT_ORDER)
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
+        streams, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(contexts(streams, ROOT_ORDER)[0], return_counts=True)
+            return pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
+
+        for batch in batches:
+            for text in texts(batch.column(0)):
+                streams.append(normalised(text)[1])
+                size += len(streams[-1])
+                if size >= 2_000_000:
+                    yield counted()
+                    streams, size = [], 0
+        if streams:
+            yield counted()
 
     found = docs.where("learn").select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     return _summed(found.column("key").to_numpy().astype(np.uint64), found.column("n").to_numpy())
@@ -242,7 +253,7 @@ def score(
     Without training texts every byte has probability 1/256.
     """
     spark = docs.sparkSession
-    blocks = -(-with_text_size(docs, text_col) // block_bytes) or 1
+    blocks = -(-text_bytes(docs, text_col) // block_bytes) or 1
     block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(blocks)).alias("block")
     dealt = docs.select(
         block, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")

@@ -6,8 +6,6 @@ folded to lower case.  Python's ``bytes`` methods follow both rules exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,7 +26,7 @@ def strip_ascii(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
-def with_text_size(docs: DataFrame, text_col: str) -> int:
+def text_bytes(docs: DataFrame, text_col: str) -> int:
     """Bytes of all texts, to size blocks by."""
     return docs.agg(F.sum(F.octet_length(text_col).cast("long")).alias("n")).first()["n"] or 0
 
@@ -54,15 +52,3 @@ class WordHashes(dict):
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
-
-def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Joins small Arrow batches into tables of about ``max_bytes``, so that array code pays off."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= max_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)

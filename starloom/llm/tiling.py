@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text import WordHashes, texts, with_text_size
+from starloom.llm.text import WordHashes, texts, text_bytes
 
 WORD = re.compile(rb"[0-9a-z_\x80-\xff]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +91,7 @@ def find_benchmark_passages(
     null id, repeated rows each for themselves.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
-    blocks = -(-with_text_size(items, "text") // block_bytes) or 1
+    blocks = -(-text_bytes(items, "text") // block_bytes) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = (
