@@ -31,20 +31,22 @@ def features(text: bytes, hashes: WordHashes) -> np.ndarray:
 
     N-grams are words and runs of punctuation, pairs of them, and the first
     bytes of longer words, A-Z lower-cased.  One that occurs 2, 4, 8, ... times
-    counts as a further n-gram for each doubling, so repetition shows.
+    counts as a further n-gram for each doubling, and so does the most frequent
+    pair whatever its words, so repetition shows.
     """
     tokens = TOKEN.findall(text.lower())
     words = hashes.of(tokens)
     stems = hashes.of([b"^" + t[:STEM_BYTES] for t in tokens if len(t) > STEM_BYTES])
     pairs = words[:-1] * _MIX + words[1:]
     grams, counts = np.unique(np.concatenate([words, stems, pairs]), return_counts=True)
-    out, doubling = [], 0
+    again = np.unique(pairs, return_counts=True)[1].max(initial=1)
+    out, doubling = [np.arange(1, int(again).bit_length(), dtype=np.uint64) * _MIX >> np.uint64(64 - BITS)], 0
     while len(grams):
         out.append((grams + np.uint64(doubling)) * _MIX >> np.uint64(64 - BITS))
         doubling += 1
         more = counts >= 1 << doubling
         grams, counts = grams[more], counts[more]
-    return np.unique(np.concatenate(out)).astype(np.int64) if out else np.zeros(0, np.int64)
+    return np.unique(np.concatenate(out)).astype(np.int64)
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray, n_raw: int, n_target: int, evidence: float = 2.5) -> np.ndarray:
