@@ -8,12 +8,9 @@ and return what they wrote.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.geo_trim import trim_outliers
-from starloom.operators.quality import QualityGateError
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import gate as G
@@ -35,8 +32,6 @@ from starloom.plans.retail import (
 from starloom.session import scratch_path
 from starloom.sources.tables import RetailSources, load_parquet_sources
 
-log = logging.getLogger(__name__)
-
 
 def sources(spark: SparkSession, source_dir: str) -> RetailSources:
     """The seven source tables of the folder, read with their declared schemas."""
@@ -339,15 +334,16 @@ def star_schema_refresh(spark: SparkSession, source_dir: str, output_path: str |
 
     Tables and profile go under ``output_path`` (by default a new folder in
     the session's shared checkpoint folder).  When the gate fails, nothing is
-    written, the failure (first failed check) is logged, and the result has
-    no rows.  :func:`starloom.plans.pipeline.refresh_star` raises instead.
+    written and ``QualityGateError`` names the first failed check.
     """
     out = output_path or scratch_path(spark, "star")
-    try:
-        return P.refresh_star(sources(spark, source_dir), f"{out}/tables", f"{out}/profile")
-    except QualityGateError as failed:
-        log.warning("star refresh stopped before writing: %s", failed)
-        return spark.createDataFrame([], P.WRITTEN_SCHEMA)
+    return P.refresh_star(sources(spark, source_dir), f"{out}/tables", f"{out}/profile")
+
+
+def refresh_star_normalized(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Full refresh after cleaning order statuses and dropping lines of unknown products (writes)."""
+    out = output_path or scratch_path(spark, "star")
+    return P.refresh_star(P.normalized(sources(spark, source_dir)), f"{out}/tables", f"{out}/profile")
 
 
 def star_tables_write_readback(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A sort-merge join sends every row of a key to one task, so a seller with a
 tenth (or a third) of all order lines would make one task do that share of
-the work.  The hot keys are found first with a bounded heavy-hitter summary
-(:mod:`starloom.operators.frequent`); each gets a number of buckets in
+the work.  The hot keys are found first with a bounded sketch of the most
+frequent items; each gets a number of buckets in
 proportion to its size.  Rows of the large side take a bucket from a hash of
 their own columns, which is deterministic, so a recomputed partition lands in
 the same place; rows of the lookup side for a hot key are repeated once per
@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frequent import heavy_hitters
 from starloom.session import shuffle_partitions
 
 # column name -> [(key as text, buckets)]
@@ -31,38 +30,35 @@ HotKeys = dict[str, list[tuple[str, int]]]
 _KEY, _BUCKETS, _SALT, _SALT_R = "__hot_key", "__hot_buckets", "__salt", "__salt_lookup"
 
 
-# Rows one task handles without strain; a key below this is never split.
-MIN_HOT_ROWS = 1_000_000
+def top_items(column: str, k: int) -> Column:
+    """The ``k`` most frequent values with their estimated counts, from a sketch that tracks ten thousand or more."""
+    return F.expr(f"approx_top_k(`{column}`, {k}, {max(10_000, 8 * k)})")
 
 
 def find_hot_keys(
-    df: DataFrame,
-    columns: Sequence[str],
-    partitions: int | None = None,
-    hot_share: float = 0.01,
-    min_rows: int = MIN_HOT_ROWS,
+    df: DataFrame, columns: Sequence[str], partitions: int | None = None, hot_share: float = 0.01
 ) -> HotKeys:
     """Keys of ``columns`` in ``df`` larger than one task's share of rows.
 
     A key is hot when it holds more than ``min(hot_share, 1/partitions)`` of
-    the rows and more than ``min_rows`` rows; it gets ``ceil(rows *
-    partitions / n)`` buckets (at least 2, at most ``partitions``).  One pass
-    over the columns with bounded memory per task, skipped when the whole
-    input has no more than ``min_rows`` rows (a row count, which Parquet
-    answers from file footers).
+    the rows, however many these are; it gets ``ceil(rows * partitions / n)``
+    buckets (at least 2, at most ``partitions``).  One pass over the columns
+    with a sketch of bounded size per task.
     """
-    hot: HotKeys = {c: [] for c in columns}
-    n_rows = df.count()
-    if n_rows <= min_rows:
-        return hot
     p = partitions or shuffle_partitions(df.sparkSession)
-    share = max(min(hot_share, 1.0 / p), min_rows / n_rows)
-    hitters, n = heavy_hitters(df, columns, report_share=share, error_share=share / 2)
-    per_task = max(1.0, n / p)
-    for r in hitters.collect():
-        buckets = int(min(p, max(2, math.ceil(r.rows / per_task))))
-        hot[r.column_name].append((r.key, buckets))
-    return hot
+    share = min(hot_share, 1.0 / p)
+    k = math.ceil(1.0 / share)
+    sketches = [top_items(c, k).alias(f"top{i}") for i, c in enumerate(columns)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *sketches).first()
+    per_task = max(1.0, row.n / p)
+    return {
+        c: [
+            (str(r["item"]), int(min(p, max(2, math.ceil(r["count"] / per_task)))))
+            for r in row[f"top{i}"] or []
+            if r["item"] is not None and r["count"] > share * row.n
+        ]
+        for i, c in enumerate(columns)
+    }
 
 
 def _hot_table(df: DataFrame, key_col: str, keys: list[tuple[str, int]]) -> DataFrame:

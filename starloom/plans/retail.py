@@ -34,7 +34,7 @@ from starloom.functions.calendar import date_parts, purchase_date
 from starloom.functions.keys import surrogate_key
 from starloom.functions.labels import category_label
 from starloom.operators.dimension import DimensionSpec, build_dimensions
-from starloom.operators.skew import MIN_HOT_ROWS, HotKeys, find_hot_keys, salted_join
+from starloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from starloom.sources.tables import RetailSources
 
 GEO, CUSTOMER, PRODUCT, SELLER, DATE, FACT = (
@@ -167,14 +167,14 @@ def customer_key() -> F.Column:
     return surrogate_key(*CUSTOMER_GRAIN)
 
 
-def line_hot_keys(src: RetailSources, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+def line_hot_keys(src: RetailSources) -> HotKeys:
     """Products and sellers that hold more than one task's share of lines."""
-    return find_hot_keys(src.purchase_lines, ["product_id", "seller_id"], min_rows=min_rows)
+    return find_hot_keys(src.purchase_lines, ["product_id", "seller_id"])
 
 
-def person_hot_keys(src: RetailSources, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+def person_hot_keys(src: RetailSources) -> HotKeys:
     """Persons whose records are frequent enough to unbalance a join."""
-    return find_hot_keys(src.shoppers, ["customer_unique_id"], min_rows=min_rows)
+    return find_hot_keys(src.shoppers, ["customer_unique_id"])
 
 
 def order_side(
@@ -229,7 +229,6 @@ def build_fact(
     dims: Mapping[str, DataFrame],
     customer_lookup: str = "person",
     balance_hot_keys: bool = True,
-    hot_min_rows: int = MIN_HOT_ROWS,
     line_hot: HotKeys | None = None,
 ) -> DataFrame:
     """Fato_Vendas: one row per pairing of line, order row, shopper row and matches.
@@ -242,13 +241,12 @@ def build_fact(
     number is dropped, so equal rows are legitimate.
 
     ``balance_hot_keys`` runs a bounded heavy-hitter pass over the lines (and
-    the shoppers) to split hot keys in the lookup joins; keys under
-    ``hot_min_rows`` rows are never split.  ``line_hot`` passes hot products
+    the shoppers) to split hot keys in the lookup joins.  ``line_hot`` passes hot products
     and sellers found earlier (for instance when building both facts).
     """
     if line_hot is None and balance_hot_keys:
-        line_hot = line_hot_keys(src, hot_min_rows)
-    person_hot = person_hot_keys(src, hot_min_rows) if balance_hot_keys and customer_lookup == "person" else None
+        line_hot = line_hot_keys(src)
+    person_hot = person_hot_keys(src) if balance_hot_keys and customer_lookup == "person" else None
     orders = order_side(src, dims, customer_lookup, person_hot)
     lines = line_side(src, dims, line_hot)
     fact = lines.join(orders, "order_id", "inner")

@@ -12,16 +12,18 @@ Two bindings of file fields to declared columns:
   undeclared columns are ignored, unparsable text becomes null, and a declared
   column missing from the header is an error.
 
-Both are plain Spark reads, split across tasks like any file scan.  All files
-of one by-name read must share one header, because Spark takes column names
-from the header of the first file.
+Both are plain Spark reads, split across tasks like any file scan.  Files of
+one by-name read may have different headers: each header is bound for itself.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Text form of timestamps in the exports: ``2024-05-01 13:45:00`` with
 # optional microseconds.
@@ -44,19 +46,34 @@ def read_csv_declared(spark: SparkSession, path: str | list[str], schema: Struct
     )
 
 
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The files under ``path``, grouped by their header line."""
+    first_lines = (
+        spark.read.text(path)
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where("file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.first("value").alias("header"))
+    )
+    files: dict[str, list[str]] = {}
+    for r in first_lines.orderBy("file_path").collect():
+        files.setdefault(r.header.removeprefix("\ufeff"), []).append(unquote(r.file_path))
+    return files
+
+
 def read_csv_by_name(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV with a header, binding each declared column by header name."""
+    """Read CSV with a header, binding each declared column by header name, file by file."""
     declared = _as_schema(schema)
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    missing = [f.name for f in declared.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"declared columns missing from the CSV header: {', '.join(missing)}")
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in declared.fields])
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        names = next(csv.reader([header]))
+        missing = [f.name for f in declared.fields if f.name not in names]
+        if missing:
+            raise ValueError(f"declared columns missing from the CSV header: {', '.join(missing)}")
+        by_place = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        raw = spark.read.schema(by_place).option("header", True).option("mode", "PERMISSIVE").csv(files)
+        parts.append(raw.select(*[F.col(f"c{names.index(f.name)}").try_cast(f.dataType).alias(f.name) for f in declared.fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], declared)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

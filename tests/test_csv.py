@@ -26,3 +26,11 @@ def test_binding_by_name(spark, export):
 def test_missing_declared_column_is_an_error(spark, export):
     with pytest.raises(ValueError, match="zzz"):
         read_csv_by_name(spark, export, "id STRING, zzz INT")
+
+
+def test_each_file_is_bound_by_its_own_header(spark, workdir):
+    for name, text in (("a", "x,y,X\n1,one,9\n"), ("b c", "extra,y,x\n0,two,2\n")):
+        with open(f"{workdir}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    got = read_csv_by_name(spark, workdir, "x int, y string")
+    assert sorted(map(tuple, got.collect())) == [(1, "one"), (2, "two")]

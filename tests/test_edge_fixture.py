@@ -37,7 +37,7 @@ def test_dimension_rows(star):
 @pytest.mark.parametrize("balance", [False, True])
 def test_fact_default_fans_out(spark, star, balance):
     src, dims = star
-    fact = build_fact(src, dims, "person", balance_hot_keys=balance, hot_min_rows=0)
+    fact = build_fact(src, dims, "person", balance_hot_keys=balance)
     rows = fact.collect()
     assert len(rows) == 5
     assert sorted(r.id_pedido for r in rows) == ["o1", "o1", "o2", "o2", "o3"]
@@ -49,7 +49,7 @@ def test_fact_default_fans_out(spark, star, balance):
 @pytest.mark.parametrize("balance", [False, True])
 def test_fact_exact_lookup(spark, star, balance):
     src, dims = star
-    rows = build_fact(src, dims, "exact", balance_hot_keys=balance, hot_min_rows=0).collect()
+    rows = build_fact(src, dims, "exact", balance_hot_keys=balance).collect()
     assert len(rows) == 4 and sum(r.preco for r in rows) == 200.0
     keys = {r.id_cliente for r in dims["Dim_Cliente"].collect()}
     assert all(r.id_cliente in keys for r in rows)

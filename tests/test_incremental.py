@@ -22,7 +22,7 @@ def test_latest_orders_resume_and_replay(spark, workdir):
     log = ChangeLog(spark, state)
     replay = latest_rows(spark.read.parquet(f"{landing}/batch=2"), ["order_id"], "loaded_at")
     log.write("purchases", 2, replay)
-    log.commit(2)
+    log.commit("purchases", 2)
     assert _same(inc.current_orders(spark, state), expected)
 
 
@@ -72,3 +72,20 @@ def test_snapshots_do_not_change_the_current_state(spark, workdir):
     assert log.snapshot_of("purchases") is not None
     assert _same(inc.current_sales_lines(spark, compacted), inc.current_sales_lines(spark, plain))
     assert _same(inc.current_orders(spark, compacted), inc.current_orders(spark, plain))
+
+
+def test_orders_that_land_after_their_lines_were_merged(spark, workdir):
+    src = jobs.sources(spark, data_dir("sf0.001"))
+    cuts = cut_points(src.purchase_lines, 3)
+    lines, early, orders = f"{workdir}/lines", f"{workdir}/early", f"{workdir}/orders"
+    land(src.purchase_lines, lines, cuts)
+    land(src.purchases, orders, cuts)
+    spark.read.parquet(f"{orders}/batch=1").write.parquet(f"{early}/batch=1")
+    whole = f"{workdir}/whole"
+    inc.merge_sales(spark, lines, orders, whole)
+    for every in (None, 1):
+        state = f"{workdir}/late-{every}"
+        inc.merge_sales(spark, lines, early, state, compact_every=every)
+        assert inc.current_sales_lines(spark, state).count() < inc.current_sales_lines(spark, whole).count()
+        inc.merge_sales(spark, lines, orders, state, compact_every=every)
+        assert _same(inc.current_sales_lines(spark, state), inc.current_sales_lines(spark, whole))

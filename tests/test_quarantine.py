@@ -6,7 +6,7 @@ def test_reasons_in_rule_order(spark):
     # Made-up extra line breaking every rule it can at once.
     lines = LINES + [("o7", 1, "p8", "s8", None, -2.0)]
     src = edge_sources(spark, lines=lines)
-    got = {(r.order_id, r.order_item_id): r.reasons for r in annotate_lines(src, hot_min_rows=0).collect()}
+    got = {(r.order_id, r.order_item_id): r.reasons for r in annotate_lines(src).collect()}
     assert got[("o3", 1)] == ["unknown_seller", "negative_freight"]
     assert got[("o9", 1)] == ["orphan_order"]
     assert got[("o7", 1)] == ["orphan_order", "unknown_product", "unknown_seller", "null_price", "negative_freight"]

@@ -3,7 +3,6 @@ import math
 from pyspark.sql import functions as F
 
 from starloom import jobs
-from starloom.operators.frequent import heavy_hitters
 from starloom.operators.skew import find_hot_keys, salted_join
 from starloom.plans import analytics as A
 from starloom.plans.retail import build_fact, build_retail_dimensions
@@ -22,7 +21,7 @@ def _skewed(spark):
 
 def test_salted_join_equals_plain_join(spark):
     big, small = _skewed(spark)
-    hot = find_hot_keys(big, ["k"], partitions=8, min_rows=0)
+    hot = find_hot_keys(big, ["k"], partitions=8)
     assert [k for k, _ in hot["k"]] == ["hot"]
     plain = big.join(small, big.k == small.key, "left")
     salted = salted_join(big, small, "k", "key", "left", hot["k"])
@@ -30,22 +29,11 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
-def test_heavy_hitter_guarantees(spark):
-    big, _ = _skewed(spark)
-    exact = {r.k: r["count"] for r in big.groupBy("k").count().collect()}
-    n = sum(exact.values())
-    hitters, total = heavy_hitters(big, ["k"], report_share=0.01, error_share=0.001)
-    got = {r.key: r.rows for r in hitters.collect()}
-    assert total == n
-    assert {k for k, c in exact.items() if c > 0.01 * n} <= set(got)
-    assert all(exact[k] > 0.009 * n and exact[k] - got[k] < 0.001 * n for k in got)
-
-
 def test_balanced_fact_equals_plain_fact(spark):
     src = jobs.sources(spark, data_dir("sf0.01"))
     dims = build_retail_dimensions(src)
     for lookup in ("person", "exact"):
-        a = build_fact(src, dims, lookup, balance_hot_keys=True, hot_min_rows=0)
+        a = build_fact(src, dims, lookup, balance_hot_keys=True)
         b = build_fact(src, dims, lookup, balance_hot_keys=False)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -121,6 +109,6 @@ def test_exact_lookup_conserves_pairings(spark):
 
 def test_salted_exchange_in_plan(spark):
     src = jobs.sources(spark, data_dir("sf0.01"))
-    fact = build_fact(src, build_retail_dimensions(src), "exact", hot_min_rows=0)
+    fact = build_fact(src, build_retail_dimensions(src), "exact")
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(product_id" in plan and "__salt" in plan
