@@ -129,6 +129,7 @@ def resample(
     k: int | None = None,
     temperature: float = 0.25,
     seed: int = 7,
+    max_labels: int = 200_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -137,14 +138,19 @@ def resample(
     ``labels(doc_id, label)`` says of some documents whether they are target
     text (1) or not (0).  The raw model covers all documents, the target model
     those labelled 1.  ``k`` documents are drawn; left out, as many as lie above
-    the weight that best separates the labels.  ``temperature`` scales the
+    the weight that best separates the labels.  Of more than ``max_labels``
+    labels a sample of about that size is used, which bounds what is sent to
+    every task; raw counts and weights always cover all documents.  ``temperature`` scales the
     Gumbel noise, which depends on ``seed`` and the id alone.
 
     Empty and null texts weigh 0.  Rows without an id are never drawn; rows
     that repeat an id are drawn or left each by its own text.  Without labels
     of both kinds and without ``k``, all documents are drawn.
     """
-    marks = labels.select(F.col("doc_id").alias("marked"), F.col("label").cast("int")).where("label is not null").groupBy("marked").agg(F.min("label").alias("label"))
+    marks = labels.select(F.col("doc_id").alias("marked"), F.col("label").cast("int").alias("label")).dropna()
+    share = min(1.0, max_labels / max(marks.count(), 1))
+    marks = marks.where(F.pmod(F.xxhash64("marked"), F.lit(1 << 20)) < share * (1 << 20))
+    marks = F.broadcast(marks.groupBy("marked").agg(F.min("label").alias("label")))
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     own = own.join(marks, F.col("doc_id") == F.col("marked"), "left").select("doc_id", "text", "label")
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*_counts(own.select("doc_id", "text", F.coalesce(F.col("label") == 1, F.lit(False))))))
