@@ -10,23 +10,64 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
-from starloom.llm.text import WordHashes, texts
+from starloom.llm.text import texts
 
 BITS = 20
 TOKEN = re.compile(rb"[0-9a-z_\x80-\xff]+|[^0-9a-z_\x80-\xff\s]+")
 STEM_BYTES = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(64 - BITS)
 
 
-def features(text: bytes, hashes: WordHashes) -> np.ndarray:
+class Vocabulary(dict):
+    """Hashes of words and of the stems of longer ones, each computed once per distinct word.
+
+    It starts over between texts once it holds ``limit`` words.
+    """
+
+    def __init__(self, limit: int = 1_000_000):
+        super().__init__()
+        self.limit = limit
+        self.words, self.stems = array("Q"), array("Q")
+
+    def __missing__(self, word: bytes) -> int:
+        at = self[word] = len(self.words)
+        self.words.append(xxhash.xxh64_intdigest(word))
+        self.stems.append(xxhash.xxh64_intdigest(b"^" + word[:STEM_BYTES]) if len(word) > STEM_BYTES else 0)
+        return at
+
+    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each word, and the stem hashes of those that have one."""
+        if len(self.words) >= self.limit:
+            self.clear()
+            self.words, self.stems = array("Q"), array("Q")
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if not len(at):
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        stems = np.frombuffer(self.stems, np.uint64)[at]
+        return np.frombuffer(self.words, np.uint64)[at], stems[stems != 0]
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values and how often each occurs; sorting short arrays is faster than ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    starts = np.flatnonzero(first)
+    return values[starts], np.append(starts[1:], len(values))[: len(starts)] - starts
+
+
+def features(text: bytes, vocabulary: Vocabulary) -> np.ndarray:
     """Buckets of the n-grams a text holds, each once.
 
     N-grams are words and runs of punctuation, pairs of them, and the first
@@ -34,19 +75,18 @@ def features(text: bytes, hashes: WordHashes) -> np.ndarray:
     counts as a further n-gram for each doubling, and so does the most frequent
     pair whatever its words, so repetition shows.
     """
-    tokens = TOKEN.findall(text.lower())
-    words = hashes.of(tokens)
-    stems = hashes.of([b"^" + t[:STEM_BYTES] for t in tokens if len(t) > STEM_BYTES])
-    pairs = words[:-1] * _MIX + words[1:]
-    grams, counts = np.unique(np.concatenate([words, stems, pairs]), return_counts=True)
-    again = np.unique(pairs, return_counts=True)[1].max(initial=1)
-    out, doubling = [np.arange(1, int(again).bit_length(), dtype=np.uint64) * _MIX >> np.uint64(64 - BITS)], 0
+    words, stems = vocabulary.of(TOKEN.findall(text.lower()))
+    pairs, pair_counts = _counted(words[:-1] * _MIX + words[1:])
+    singles, single_counts = _counted(np.concatenate([words, stems]))
+    again = int(pair_counts.max(initial=1))
+    out, doubling = [np.arange(1, again.bit_length(), dtype=np.uint64) * _MIX >> _SHIFT], 0
+    grams, counts = np.concatenate([pairs, singles]), np.concatenate([pair_counts, single_counts])
     while len(grams):
-        out.append((grams + np.uint64(doubling)) * _MIX >> np.uint64(64 - BITS))
+        out.append((grams + np.uint64(doubling)) * _MIX >> _SHIFT)
         doubling += 1
         more = counts >= 1 << doubling
         grams, counts = grams[more], counts[more]
-    return np.unique(np.concatenate(out)).astype(np.int64)
+    return _counted(np.concatenate(out).astype(np.int32))[0]
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray, n_raw: int, n_target: int, evidence: float = 2.5) -> np.ndarray:
@@ -64,11 +104,11 @@ def _counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
     """Documents per bucket, of all and of the target ones, and the numbers of documents."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        vocabulary = Vocabulary()
         counts = np.zeros((2, (1 << BITS) + 1), np.int64)
         for batch in batches:
             for text, target in zip(texts(batch.column(1)), batch.column(2).to_pylist()):
-                held = np.append(features(text, hashes), 1 << BITS)  # the last bucket counts documents
+                held = np.append(features(text, vocabulary), 1 << BITS)  # the last bucket counts documents
                 counts[0][held] += 1
                 if target:
                     counts[1][held] += 1
@@ -156,9 +196,9 @@ def resample(
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*_counts(own.select("doc_id", "text", F.coalesce(F.col("label") == 1, F.lit(False))))))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, table = WordHashes(), ratios.value
+        vocabulary, table = Vocabulary(), ratios.value
         for batch in batches:
-            weights = [float(table[features(t, hashes)].sum()) for t in texts(batch.column(1))]
+            weights = [float(table[features(t, vocabulary)].sum()) for t in texts(batch.column(1))]
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(weights, pa.float64())], ["doc_id", "label", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
