@@ -7,10 +7,10 @@ joins), so a row whose needed key is null drops out.
 Plans pre-aggregate the fact by the surrogate keys they need before joining
 dimensions back, so the joins see one row per key combination instead of one
 per sale, and a hot product or seller no longer means a hot join partition.
-Money is summed exactly (:mod:`starloom.plans.measures`).  No side is
-broadcast by hint: adaptive execution measures each side after its shuffle
-and broadcasts the small ones (Dim_Tempo has one row per purchase day),
-falling back to a sort-merge join otherwise.
+Money is summed exactly (:mod:`starloom.plans.measures`).  Only Dim_Tempo is
+broadcast by hint: it has one row per purchase day, so the calendar bounds
+it.  Adaptive execution measures the other sides after their shuffle and
+broadcasts small ones, falling back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ def default_star(src: RetailSources, balance_hot_keys: bool = True) -> dict[str,
 
 
 def _dim(star: Star, name: str, key: str, *cols: str) -> DataFrame:
-    return star[name].select(key, *cols)
+    """Key and attributes of a dimension; the calendar, one row per day, goes to every task."""
+    rows = star[name].select(key, *cols)
+    return F.broadcast(rows) if name == DATE else rows
 
 
 def _keyed(fact: DataFrame, *keys: str) -> DataFrame:

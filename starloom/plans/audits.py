@@ -57,17 +57,16 @@ def null_counts(src: RetailSources) -> DataFrame:
     """Rows and nulls of every column of every source (one scan per table)."""
     parts = []
     for name, df in src.as_dict().items():
-        cols = df.columns
-        agg = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
-        for i, c in enumerate(cols):
-            parts.append(
-                agg.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col("__rows").alias("row_count"),
-                    F.col(f"__n{i}").cast("bigint").alias("violations"),
-                )
+        rows = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(F.col(c).isNull()).alias("violations"),
             )
+            for c in df.columns
+        ]
+        parts.append(df.agg(F.array(*rows).alias("report")).select(F.inline("report")))
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
@@ -118,23 +117,17 @@ def unaccepted_statuses(src: RetailSources, accepted: tuple[str, ...] = ACCEPTED
 
 def negative_measures(src: RetailSources) -> DataFrame:
     """Negative prices and freight values of purchase lines (one scan)."""
-    lines = src.purchase_lines
-    measures = ("price", "freight_value")
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count_if(F.col(m) < 0).alias(f"neg_{m}") for m in measures],
-        *[F.min(F.when(~F.isnan(m), F.col(m))).alias(f"min_{m}") for m in measures],
-    )
-    parts = [
-        agg.select(
+    rows = [
+        F.struct(
             F.lit(m).alias("column_name"),
-            "row_count",
-            F.col(f"neg_{m}").cast("bigint").alias("violations"),
-            F.col(f"min_{m}").alias("min_value"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(m) < 0).alias("violations"),
+            F.min(F.when(~F.isnan(m), F.col(m))).alias("min_value"),
         )
-        for m in measures
+        for m in ("price", "freight_value")
     ]
-    return _union(parts).withColumn("passed", F.col("violations") == 0)
+    report = src.purchase_lines.agg(F.array(*rows).alias("report")).select(F.inline("report"))
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def raw_source_checks(src: RetailSources) -> DataFrame:

@@ -25,7 +25,7 @@ Plan of the fact, written for data far larger than memory:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -262,7 +262,12 @@ def build_fact(
     )
 
 
-def build_star(src: RetailSources, customer_lookup: str = "person", balance_hot_keys: bool = True) -> dict[str, DataFrame]:
-    """The five dimensions and the fact, in build order."""
-    dims = build_retail_dimensions(src)
+def build_star(
+    src: RetailSources,
+    customer_lookup: str = "person",
+    balance_hot_keys: bool = True,
+    dimensions: Sequence[DimensionSpec] = RETAIL_DIMENSIONS,
+) -> dict[str, DataFrame]:
+    """The declared dimensions and the fact, in build order; the fact needs the five retail ones."""
+    dims = build_dimensions(dimensions, src)
     return {**dims, FACT: build_fact(src, dims, customer_lookup, balance_hot_keys)}

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.calendar import purchase_date
 from starloom.operators.changelog import latest_rows
-from starloom.plans.measures import MONEY, as_double
+from starloom.plans.measures import MONEY, as_double, money
 from starloom.sources.tables import RetailSources
 
 LINES_SCHEMA = "data date, price double, on_time boolean, loaded_at timestamp_ntz, month date, batch long"
@@ -61,7 +61,7 @@ def classify(lines: DataFrame, days: DataFrame, late_days: int = 3) -> DataFrame
 def _totals(rows: DataFrame) -> DataFrame:
     on = F.col("on_time")
     out = rows.groupBy("data").agg(
-        F.sum(F.when(on, F.col("price").try_cast(MONEY))).alias("r"),
+        F.sum(F.when(on, money("price"))).alias("r"),
         F.count_if(on).alias("linhas"),
         F.count_if(~on).alias("linhas_atrasadas"),
     )

@@ -46,3 +46,31 @@ def test_pushdown_of_filters(spark):
 def test_no_ordered_window(spark, name):
     """Rolling and month-over-month figures come from joins and aggregates, not ordered windows."""
     assert "Window" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def _scans(df) -> int:
+    return _plan(df).count("FileScan parquet")
+
+
+def test_checks_read_each_table_once(spark):
+    folder = data_dir("sf0.001")
+    assert _scans(jobs.check_not_null(spark, folder)) == 7
+    assert _scans(jobs.check_non_negative(spark, folder)) == 1
+
+
+def test_gate_builds_the_fact_once(spark):
+    folder = data_dir("sf0.001")
+    for gate in (jobs.quality_gate, jobs.quality_gate_all_foreign_keys):
+        scans = [line for line in _plan(gate(spark, folder)).splitlines() if "FileScan parquet" in line and "purchase_lines.parquet" in line]
+        assert len(scans) == 1
+
+
+def test_no_shuffle_on_the_date_key(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for name in ("orders_by_quarter_status", "average_ticket_by_weekday", "measure_drift_by_month"):
+            assert "SortMergeJoin [id_tempo" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(limit, before)
