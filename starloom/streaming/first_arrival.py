@@ -1,55 +1,83 @@
 """Dropping re-sent and repeated purchase lines from the landed stream.
 
 Each order line (order id, line number) passes once: the first row landed for
-it.  The seen keys are state of a per-key stateful operator, kept in the
-checkpoint, so a restart or a replay passes no key twice.  Within one
-micro-batch, the row with the smallest landing time of a key is the one that
-passes, so the result does not depend on how landing was cut into batches.
-For very many keys, configure the RocksDB state store provider.
+it.  A micro-batch is reduced to its first row per key; keys that earlier
+batches have written are dropped, and the rest becomes partition ``batch=<n>``
+of the output.  The output is thus also the memory of seen keys: it survives
+restarts, and a replayed batch overwrites its own partition.
+
+Every micro-batch scans the two key columns of the output.  The keys that it
+shares with the batch are found first; they are no more than the batch holds,
+and only they are compared with its rows.  Fewer, larger batches scan less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starloom.operators.changelog import BATCH
 from starloom.sources.tables import schema_of
 
-from starloom.workers import ship_by_value
+LINE_KEY = ["order_id", "order_item_id"]
+
 
-ship_by_value(__name__)
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    """Equal line keys; a null part equals a null part."""
+    order, item = (left[k].eqNullSafe(right[f"seen_{k}"]) for k in LINE_KEY)
+    return order & item
 
-LINE_KEY = ["order_id", "order_item_id"]
 
+def first_rows(lines: DataFrame) -> DataFrame:
+    """The first-landed row of each order line."""
+    first = lines.groupBy(*LINE_KEY).agg(F.min_by(F.struct(*lines.columns), "loaded_at").alias("first"))
+    return first.select("first.*")
 
-def _first_of_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("loaded_at", kind="stable").iloc[:1]
-    state.update((True,))
-    yield first
 
+def _passed(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.schema(schema_of("purchase_lines", with_landing=True).add(BATCH, "long")).parquet(output_path)
 
-def first_arrivals(lines_stream: DataFrame) -> DataFrame:
-    """The stream of first-landed rows per order line."""
-    schema = schema_of("purchase_lines", with_landing=True)
-    return lines_stream.groupBy(*LINE_KEY).applyInPandasWithState(
-        _first_of_key, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+
+def _written_before(spark: SparkSession, output_path: str, batch_id: int) -> DataFrame:
+    """Keys of the lines that earlier batches passed on."""
+    rows = _passed(spark, output_path).where(F.col(BATCH) < batch_id)
+    return rows.select(*(F.col(k).alias(f"seen_{k}") for k in LINE_KEY))
+
+
+def _pass_new(output_path: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        first = first_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = first
+            if batch_id > 0:
+                written = _written_before(batch.sparkSession, output_path, batch_id)
+                seen = written.join(first.select(*LINE_KEY), _same_key(first, written), "left_semi")
+                new = first.join(seen, _same_key(first, seen), "left_anti")
+            (
+                new.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH)
+                .parquet(output_path)
+            )
+        finally:
+            first.unpersist()
+
+    return run
 
 
 def start_dedup(lines_stream: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Pass on the first arrivals among what has landed, then stop."""
     return (
-        first_arrivals(lines_stream)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        lines_stream.writeStream.foreachBatch(_pass_new(output_path))
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def passed_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The lines passed on so far."""
+    return _passed(spark, output_path).drop(BATCH)

@@ -1,79 +1,48 @@
 """Orders currently in each status, from a stream of order snapshots.
 
-State per order is its current snapshot: the landing time and status of its
-latest row so far.  When a later snapshot arrives, the operator emits a
-change ``-1`` for the old status and ``+1`` for the new one; the sink
-collects these changes exactly once, and the count per status is their sum.
-Rows equal in order id and landing time are identical, so replays and ties
-change nothing.
+Each micro-batch is reduced to the latest snapshot per order and written as
+partition ``batch=<n>`` of the output, which a replayed batch overwrites.  The
+current snapshot of an order is the latest over all partitions, so neither
+replays, restarts nor the cut of the batches change the counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from starloom.workers import ship_by_value
-
-ship_by_value(__name__)
-
-CHANGE_SCHEMA = "order_status string, change int"
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
 
+from starloom.operators.changelog import BATCH, latest_rows
 
-def _status_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    landed = _micros(rows["loaded_at"])
-    newest = rows.iloc[int(landed.to_numpy().argmax())]
-    newest_at = int(landed.max())
-    status = None if pd.isna(newest["order_status"]) else str(newest["order_status"])
-    if state.exists:
-        seen_at, seen_status = state.get
-        if seen_at >= newest_at:
-            return
-        out = pd.DataFrame({"order_status": [seen_status, status], "change": [-1, 1]})
-    else:
-        out = pd.DataFrame({"order_status": [status], "change": [1]})
-    state.update((newest_at, status))
-    yield out
+SNAPSHOT_COLUMNS = ["order_id", "order_status", "loaded_at"]
+SNAPSHOT_SCHEMA = "order_id string, order_status string, loaded_at timestamp_ntz"
 
 
-def status_changes(snapshots: DataFrame) -> DataFrame:
-    """The stream of per-status count changes."""
-    return (
-        snapshots.select("order_id", "order_status", "loaded_at")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _status_changes, CHANGE_SCHEMA, "loaded_us long, status string", "append", GroupStateTimeout.NoTimeout
+def _keep_latest(output_path: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_rows(batch.select(*SNAPSHOT_COLUMNS), ["order_id"], "loaded_at")
+        (
+            latest.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(output_path)
         )
-    )
+
+    return run
 
 
 def start_status_counts(snapshots: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Collect the latest snapshot per order from what has landed, then stop."""
     return (
-        status_changes(snapshots)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        snapshots.writeStream.foreachBatch(_keep_latest(output_path))
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def status_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """Orders per current status: the sum of the collected changes."""
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(output_path)
-    return (
-        changes.groupBy("order_status")
-        .agg(F.sum("change").cast("bigint").alias("pedidos"))
-        .where(F.col("pedidos") > 0)
-    )
+    """Orders per current status, over all snapshots collected so far."""
+    current = latest_rows(spark.read.schema(SNAPSHOT_SCHEMA).parquet(output_path), ["order_id"], "loaded_at")
+    return current.groupBy("order_status").agg(F.count(F.lit(1)).alias("pedidos"))

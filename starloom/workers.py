@@ -1,6 +1,6 @@
 """Shipping of functions that run in Python workers.
 
-Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are
+Functions handed to ``mapInPandas`` or ``mapInArrow`` are
 pickled by value, so executors need the standard stack (pandas, pyarrow) but
 not this package installed.
 """

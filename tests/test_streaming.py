@@ -39,7 +39,7 @@ def test_dedup_first_arrival_with_restart(spark, src, workdir, files_per_trigger
     drain(first_arrival.start_dedup(landed_stream(spark, path, "purchase_lines", files_per_trigger), out, ckpt))
     w = Window.partitionBy("order_id", "order_item_id").orderBy("loaded_at")
     expected = src.purchase_lines.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
-    assert _same(spark.read.parquet(out), expected)
+    assert _same(first_arrival.passed_lines(spark, out), expected)
 
 
 def test_status_counts_with_restart(spark, src, workdir):
@@ -53,6 +53,19 @@ def test_status_counts_with_restart(spark, src, workdir):
     assert _same(order_status.status_counts(spark, out), expected)
 
 
+def test_replayed_batch_changes_nothing(spark, src, workdir):
+    """A batch that is processed again after a stop overwrites its own output."""
+    path, first, rest = _landed_twice(src.purchase_lines, workdir)
+    first()
+    rest()
+    out = f"{workdir}/out"
+    drain(first_arrival.start_dedup(landed_stream(spark, path, "purchase_lines"), out, f"{workdir}/ckpt"))
+    before = [tuple(r) for r in first_arrival.passed_lines(spark, out).collect()]
+    drain(first_arrival.start_dedup(landed_stream(spark, path, "purchase_lines"), out, f"{workdir}/ckpt-lost"))
+    after = [tuple(r) for r in first_arrival.passed_lines(spark, out).collect()]
+    assert len(before) == len(after) and set(before) == set(after)
+
+
 def test_fact_append_equals_batch_fact(spark, src, workdir):
     path, first, rest = _landed_twice(src.purchase_lines, workdir)
     staged = fact_append.stage_lookups(src, f"{workdir}/lookups")
