@@ -5,6 +5,10 @@ words in it.  Equal windows have equal anchors, so only passages around
 anchors that several documents share can repeat.  Those passages are dealt
 into shards by anchor; each shard builds a compressed index of its distinct
 passages and streams them through it to find each window's first owner.
+
+A notice in very many documents gives its anchors more passages than a task can
+index, as each reaches into the text around the notice.  Windows of such
+crowded anchors are compared by their hashes, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -13,16 +17,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.fm_index import WindowIndex
 from starloom.llm.storage import stored
 from starloom.llm.text import WordHashes, texts
-from starloom.llm.tiling import rolling
+from starloom.llm.tiling import BASE, rolling
 from starloom.session import shuffle_partitions
 
 ANCHOR_WORDS = 10
+CROWDED_WORDS = 500_000  # in all passages of an anchor
 
 
 def window_minimum(values: np.ndarray, n: int) -> np.ndarray:
@@ -64,25 +69,35 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
         ),
         "anchors",
     )
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    crowded = F.sum(F.col("windows") + window - 1) > CROWDED_WORDS
+    shared = (
+        anchors.groupBy("anchor")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), crowded.alias("crowded"))
+        .where("low < high")
+        .select("anchor", "crowded")
+    )
     cuts = (
-        anchors.join(shared, "anchor", "left_semi")
+        anchors.join(shared, "anchor")
         .groupBy(F.col("doc_id").alias("of"), "version")
-        .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("cuts"))
+        .agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("cuts"))
     )
     same = (F.col("doc_id") == F.col("of")) & (version == F.col("version"))
     passages = stored(
         own.join(cuts, same).select("doc_id", "version", "text", "cuts").mapInArrow(
-            _cutter(window), "doc_id long, version long, start long, anchor long, words binary"
+            _cutter(window), "doc_id long, version long, start long, anchor long, crowded boolean, words binary"
         ),
         "passages",
     )
     content = [F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2")]
-    distinct = passages.groupBy("anchor", "words").agg(F.min("doc_id").alias("owner")).select("anchor", *content, "words", "owner")
+    distinct = [
+        passages.where(kind).groupBy("anchor", "words").agg(F.min("doc_id").alias("owner")).select("anchor", *content, "words", "owner")
+        for kind in ("not crowded", "crowded")
+    ]
     earlier = (
-        distinct.repartition(shuffle_partitions(docs.sparkSession), "anchor")
+        distinct[0].repartition(shuffle_partitions(docs.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_searcher(window), "h1 long, h2 long, spans array<struct<first:long,last:long,owner:long>>")
+        .union(_earlier_by_hash(distinct[1], window))
     )
     spans = F.filter("spans", lambda s: s["owner"] < F.col("doc_id"))
     removed = (
@@ -98,6 +113,50 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     )
 
 
+def _earlier_by_hash(distinct: DataFrame, window: int) -> DataFrame:
+    """``(h1, h2, spans)`` like those of ``_searcher``, without bringing the passages of an anchor together.
+
+    One span gives the whole passage to its own owner; further ones name the
+    windows that a smaller document holds.
+    """
+    distinct = stored(distinct.select("h1", "h2", "words", "owner"), "crowded")
+    windows = distinct.mapInArrow(_window_hashes(window), "h1 long, h2 long, owner long, at long, w1 long, w2 long")
+    first = stored(
+        windows.groupBy("w1", "w2").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last").select("w1", "w2", "first"),
+        "first-owners",
+    )
+
+    def span(start: Column, stop: Column, owner: str) -> Column:
+        return F.struct(start.cast("long").alias("first"), stop.cast("long").alias("last"), F.col(owner).alias("owner"))
+
+    taken = windows.join(first, ["w1", "w2"]).where("first < owner").select("h1", "h2", span(F.col("at"), F.col("at"), "first").alias("span"))
+    last = F.size(F.split(F.col("words").cast("string"), " ")) - window
+    whole = distinct.select("h1", "h2", span(F.lit(0), last, "owner").alias("span"))
+    return whole.union(taken).groupBy("h1", "h2").agg(F.collect_list("span").alias("spans"))
+
+
+def _window_hashes(window: int):
+    """Two independent hashes of every window of each passage."""
+    names = ["h1", "h2", "owner", "at", "w1", "w2"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for whole in batches:
+            for offset in range(0, len(whole), 1000):
+                batch = whole.slice(offset, 1000)
+                passages = [hashes.of(t.split()) for t in texts(batch.column(2))]
+                lengths = np.fromiter(map(len, passages), np.int64, len(passages))
+                counts = lengths - window + 1
+                row = np.repeat(np.arange(len(passages)), counts)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                place = at + np.repeat(np.cumsum(lengths) - lengths, counts)
+                words = np.concatenate(passages)
+                found = [rolling(w, window)[place].view(np.int64) for w in (words, (words ^ words >> np.uint64(29)) * BASE)]
+                yield pa.record_batch([*(batch.column(i).take(pa.array(row)) for i in (0, 1, 3)), *map(pa.array, (at, *found))], names)
+
+    return run
+
+
 def _anchors(window: int):
     names = ["doc_id", "version", "anchor", "start", "windows"]
 
@@ -113,7 +172,7 @@ def _anchors(window: int):
 
 
 def _cutter(window: int):
-    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "version", "start", "anchor")] + [("words", pa.binary())])
+    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "version", "start", "anchor")] + [("crowded", pa.bool_()), ("words", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +181,7 @@ def _cutter(window: int):
                 words = text.split()
                 for c in cuts:
                     start, stop = c["start"], c["start"] + c["windows"] + window - 1
-                    rows.append((doc_id, version, start, c["anchor"], b" ".join(words[start:stop])))
+                    rows.append((doc_id, version, start, c["anchor"], c["crowded"], b" ".join(words[start:stop])))
                 if len(rows) > 20_000:
                     yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []

@@ -1,6 +1,6 @@
 """Line, passage and near-duplicate removal against brute-force versions."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,6 +8,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import passage_dedup
 from starloom.llm.components import connected_components
 from starloom.llm.fm_index import WaveletMatrix, WindowIndex
 from starloom.llm.line_dedup import drop_repeated_lines
@@ -38,7 +39,9 @@ def test_lines_equal_brute_force(spark):
     assert {r["extra col"] for r in got} == {r[4] for r in data}
 
 
-def test_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded_words", [passage_dedup.CROWDED_WORDS, 3000, 0])
+def test_passages_equal_brute_force(spark, monkeypatch, crowded_words):
+    monkeypatch.setattr(passage_dedup, "CROWDED_WORDS", crowded_words)
     data, window = rows(), 50
     first = {}
     for i, text, *_ in sorted(data):
@@ -55,6 +58,27 @@ def test_passages_equal_brute_force(spark):
     assert any(n for _, n, _ in expected.values())
 
 
+def test_no_task_indexes_all_passages_around_a_common_notice(spark, monkeypatch):
+    searcher = passage_dedup._searcher
+
+    def bounded(window):
+        search = searcher(window)
+
+        def run(batches):
+            batches = list(batches)
+            anchors = Counter(a for b in batches for a in b.column(0).to_pylist())
+            assert max(anchors.values(), default=0) < 6000
+            yield from search(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(passage_dedup, "_searcher", bounded)
+    notice = " ".join(f"n{i}" for i in range(60))
+    data = [(i, " ".join([*(f"a{i}x{j}" for j in range(45)), notice, *(f"b{i}x{j}" for j in range(45))]), None, None, None) for i in range(7000)]
+    got = {r.doc_id: r.n_removed for r in drop_repeated_passages(documents(spark, data)).collect()}
+    assert got == {i: 60 if i else 0 for i in range(7000)}
+
+
 def test_rows_without_id_or_with_a_repeated_one(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents(spark, [(None, text, "s", None, 1), (5, text, "s", None, 2), (5, text, "s", None, 3), (9, text, "s", None, 4)])
