@@ -59,22 +59,26 @@ def curated_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def learn_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 25, min_confidence: float = 0.7, min_lift: float = 1.5
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 25, min_confidence: float = 0.7, min_odds_ratio: float = 1.5
 ) -> DataFrame:
     """``(rule_id, tokens, confidence)``: token combinations that mark bad URLs, from ``labelled(url, bad)``.
 
     A rule's tokens occur in at least ``min_urls`` bad URLs, which are at least
     ``min_support`` of all rows, and at least ``min_confidence`` of the URLs
-    that hold them are bad.  Rules that a shorter one of no less confidence makes superfluous are
+    that hold them are bad.  The odds that such a URL is bad are at least
+    ``min_odds_ratio`` times those of all labelled URLs, which a sure rule
+    fulfils however common bad URLs are.  Rules that a shorter one of no less confidence makes superfluous are
     left out.  ``min_support`` bounds the tokens and so the rules.
     """
     baskets = labelled.where("url is not null").select(
         F.when(F.col("bad"), F.array_append(tokens_of(F.col("url")), F.lit(BAD))).otherwise(tokens_of(F.col("url"))).alias("items")
     )
-    support = min(1.0, max(min_support, min_urls / max(baskets.count(), 1)))
+    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    telling = F.col("confidence") * (total - bad) >= min_odds_ratio * bad * (1 - F.col("confidence"))
+    support = min(1.0, max(min_support, min_urls / max(total, 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = (
-        model.associationRules.where((F.get("consequent", F.lit(0)) == BAD) & (F.col("lift") >= min_lift))
+        model.associationRules.where((F.get("consequent", F.lit(0)) == BAD) & telling)
         .select(F.array_sort("antecedent").alias("tokens"), "confidence")
         .withColumn("rule_id", F.xxhash64("tokens"))
     )

@@ -130,6 +130,12 @@ def test_bad_host_takes_its_documents_along_but_a_small_one_gets_the_benefit_of_
 RULES = [("com", "/", "allow"), ("bad.com", "/en/", "block"), ("www.bad.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
+def test_rules_are_learnt_where_most_urls_are_bad(spark):
+    urls = [(f"x://spam.org/{i}", True) for i in range(160)] + [(f"x://fine.org/{i}", False) for i in range(40)]
+    rules = url_rules.learn_rules(spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert [(r.tokens, r.confidence) for r in rules] == [(["spam"], 1.0)]
+
+
 def test_url_parts_and_curated_rules(spark):
     urls = {
         "http://WWW.Bad.com/en/x?q": ("www.bad.com", "/en/x", "www.bad.com/en/", "allow"),
