@@ -1,8 +1,8 @@
 """URL filtering by curated rules and by association rules learnt from labels.
 
 Curated rules name a host and a path; the longest that fits decides.  Other
-URLs are judged by combinations of URL tokens that FP-growth finds frequent
-among labelled URLs and that mostly occur in bad ones.  Learnt rules are
+URLs are judged by URL tokens that mostly occur in bad labelled URLs, and by
+combinations of tokens that FP-growth finds frequent among them.  Learnt rules are
 matched by an inverted index: tokens lead to rules, and a rule fits a URL that
 holds all its tokens.
 """
@@ -63,12 +63,12 @@ def learn_rules(
 ) -> DataFrame:
     """``(rule_id, tokens, confidence)``: token combinations that mark bad URLs, from ``labelled(url, bad)``.
 
-    A rule's tokens occur in at least ``min_urls`` bad URLs, which are at least
-    ``min_support`` of all rows, and at least ``min_confidence`` of the URLs
+    A rule's tokens occur in at least ``min_urls`` bad URLs, and for two or more
+    tokens these are at least ``min_support`` of all rows.  At least ``min_confidence`` of the URLs
     that hold them are bad.  The odds that such a URL is bad are at least
     ``min_odds_ratio`` times those of all labelled URLs, which a sure rule
     fulfils however common bad URLs are.  Rules that a shorter one of no less confidence makes superfluous are
-    left out.  ``min_support`` bounds the tokens and so the rules.
+    left out.  ``min_support`` bounds the combinations that are tried.
     """
     baskets = labelled.where("url is not null").select(
         F.when(F.col("bad"), F.array_append(tokens_of(F.col("url")), F.lit(BAD))).otherwise(tokens_of(F.col("url"))).alias("items")
@@ -77,9 +77,17 @@ def learn_rules(
     telling = F.col("confidence") * (total - bad) >= min_odds_ratio * bad * (1 - F.col("confidence"))
     support = min(1.0, max(min_support, min_urls / max(total, 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    combined = model.associationRules.where((F.get("consequent", F.lit(0)) == BAD) & (F.size("antecedent") > 1))
+    single = (
+        baskets.select(F.explode(F.array_remove("items", BAD)).alias("token"), F.array_contains("items", BAD).alias("bad"))
+        .groupBy("token")
+        .agg(F.count_if("bad").alias("n_bad"), (F.count_if("bad") / F.count("*")).alias("confidence"))
+        .where((F.col("n_bad") >= min_urls) & (F.col("confidence") >= min_confidence))
+    )
     rules = (
-        model.associationRules.where((F.get("consequent", F.lit(0)) == BAD) & telling)
-        .select(F.array_sort("antecedent").alias("tokens"), "confidence")
+        combined.select(F.array_sort("antecedent").alias("tokens"), "confidence")
+        .union(single.select(F.array("token"), "confidence"))
+        .where(telling)
         .withColumn("rule_id", F.xxhash64("tokens"))
     )
     item = rules.select("rule_id", "confidence", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))

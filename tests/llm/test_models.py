@@ -136,6 +136,13 @@ def test_rules_are_learnt_where_most_urls_are_bad(spark):
     assert [(r.tokens, r.confidence) for r in rules] == [(["spam"], 1.0)]
 
 
+def test_a_bad_host_is_learnt_however_many_other_urls_there_are(spark):
+    urls = spark.range(20_000).select(
+        F.concat(F.when(F.col("id") < 40, F.lit("x://spam.org/")).otherwise(F.lit("x://fine.org/")), F.col("id")).alias("url"), (F.col("id") < 40).alias("bad")
+    )
+    assert [(r.tokens, r.confidence) for r in url_rules.learn_rules(urls).collect()] == [(["spam"], 1.0)]
+
+
 def test_url_parts_and_curated_rules(spark):
     urls = {
         "http://WWW.Bad.com/en/x?q": ("www.bad.com", "/en/x", "www.bad.com/en/", "allow"),
