@@ -15,9 +15,10 @@ from starloom.session import scratch_path
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the documents that resemble good labelled text."""
-    chosen = importance.resample(docs, jobs.quality_labels(spark, folder)).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the documents that resemble good labelled text; those without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text"))
+    chosen = importance.resample(docs.withColumn("doc_id", key), jobs.quality_labels(spark, folder)).select(F.col("doc_id").alias("__chosen"))
+    return docs.join(chosen, key == F.col("__chosen"), "left_semi")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import host_rules, importance, ppm, tiling, url_rules
 from tests.llm.corpus import SCHEMA, documents, lower, rows, words_of
 
@@ -87,6 +88,15 @@ def test_resampling_keeps_what_resembles_the_target(spark):
     assert np.mean([(i in kept) == label[i] for i in unseen]) > 0.95
 
 
+def test_documents_without_id_are_selected_by_their_text(spark, workdir):
+    data, label = planted_quality()
+    labels = spark.createDataFrame([(i, v, 0) for i, v in label.items() if i % 2], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{workdir}/labels.parquet")
+    docs = documents(spark, [(i if i % 2 else None, text, "s", None, i) for i, text, *_ in data])
+    kept = {r["extra col"] for r in corpus_pipeline.select_quality(spark, docs, workdir).collect()}
+    assert np.mean([(i in kept) == label[i] for i in label if i % 2 == 0]) > 0.95
+
+
 def test_resampling_of_odd_tables(spark):
     docs = documents(spark, [(1, None, None, None, None), (2, "", None, None, None), (None, "x", None, None, None)])
     none = spark.createDataFrame([], "doc_id long, label int")
