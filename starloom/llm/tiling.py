@@ -86,8 +86,9 @@ def find_benchmark_passages(
 
     Words are runs of letters and digits, A-Z lower-cased; punctuation does not
     count.  An item is held if tiles of at least ``shortest`` words cover at
-    least ``coverage`` of it.  Items of fewer words are never held; nor is
-    anything in null or empty texts.  Rows without an id are reported with a
+    least ``coverage`` of it.  Items of fewer words are held if they stand in
+    the text word for word.  Items without words are never held; nor is anything
+    in null or empty texts.  Rows without an id are reported with a
     null id, repeated rows each for themselves.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
@@ -105,7 +106,10 @@ def find_benchmark_passages(
 
 
 class _Items:
-    """A block of benchmark items with their runs of words, sorted by hash."""
+    """A block of benchmark items with their runs of words, sorted by hash.
+
+    Items of fewer than ``shortest`` words are looked up as a whole, by their length.
+    """
 
     def __init__(self, rows: list, shortest: int):
         hashes = WordHashes()
@@ -116,6 +120,17 @@ class _Items:
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owner = seeds[order], owner[order]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n, w in enumerate(self.words):
+            if 0 < len(w) < shortest:
+                self.short.setdefault(len(w), {}).setdefault(int(rolling(w, len(w))[0]), []).append(n)
+        self.short_runs = {length: np.array(sorted(found), np.uint64) for length, found in self.short.items()}
+
+    def short_in(self, words: np.ndarray) -> Iterator[int]:
+        """Short items that stand in a text."""
+        for length, runs in self.short_runs.items():
+            for run in np.intersect1d(rolling(words, length), runs).tolist():
+                yield from self.short[length][run]
 
     def sharing(self, runs: np.ndarray) -> np.ndarray:
         """Items that have one of the runs."""
@@ -142,6 +157,7 @@ def _finder(shared, shortest: int, coverage: float):
                     covered = sum(length for _, _, length in tiles(words, item, shortest))
                     if covered >= coverage * len(item):
                         rows.append((doc_id, items.ids[n], covered, len(item)))
+                rows += [(doc_id, items.ids[n], len(items.words[n]), len(items.words[n])) for n in items.short_in(words)]
             if rows:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 

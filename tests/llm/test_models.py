@@ -218,7 +218,10 @@ def test_reordered_benchmark_passages_are_found(spark):
     data += [(4, None, None, None, None), (5, "", None, None, None), (None, moved, None, None, None)]
     bench = spark.createDataFrame([(7, ", ".join(item)), (8, "q1 q2"), (9, None), (10, "")], "item_id long, text string")
     got = tiling.find_benchmark_passages(documents(spark, data), bench, block_bytes=50).collect()
-    assert sorted(map(tuple, got), key=str) == [(1, 7, 40, 40), (2, 7, 40, 40), (None, 7, 40, 40)]
-    left = tiling.without_benchmark_passages(documents(spark, data), bench)
+    long, short = [(1, 7, 40, 40), (2, 7, 40, 40), (None, 7, 40, 40)], [(1, 8, 2, 2), (2, 8, 2, 2), (3, 8, 2, 2), (None, 8, 2, 2)]
+    assert sorted(map(tuple, got), key=str) == sorted(long + short, key=str)
+    left = tiling.without_benchmark_passages(documents(spark, data), bench.where("item_id <> 8"))
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 4, 5]
+    left = tiling.without_benchmark_passages(documents(spark, data), bench)
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 4, 5]
     assert tiling.find_benchmark_passages(documents(spark, data), bench.limit(0)).count() == 0
