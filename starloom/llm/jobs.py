@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from starloom.llm import (
     host_rules,
     importance,
+    lexical_search,
+    license_scan,
     line_dedup,
     packing,
     passage_dedup,
     ppm,
     simhash,
     tiling,
+    token_alignment,
     token_files,
     url_rules,
 )
@@ -116,3 +119,20 @@ def document_and_host_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it is covered."""
     return tiling.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are; groups as a digest."""
+    aligned = token_alignment.align(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or carries a notice of."""
+    return license_scan.scan(table(spark, folder, "documents"))
