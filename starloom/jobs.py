@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.geo_trim import trim_outliers
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
+from starloom.plans import customers as C
 from starloom.plans import gate as G
 from starloom.plans import incremental as I
 from starloom.plans import learning as L
+from starloom.plans import live_star as LS
+from starloom.plans import orders as O
 from starloom.plans import pipeline as P
 from starloom.plans import quarantine as QL
+from starloom.plans.cube import sales_cube as sales_cube_of
+from starloom.plans.forecast import category_revenue_forecast as forecast
 from starloom.plans.retail import (
     CUSTOMER,
     DATE,
     FACT,
     GEO,
     PRODUCT,
+    RETAIL_DIMENSIONS,
     SELLER,
     build_fact,
     build_retail_dimensions,
@@ -405,3 +411,36 @@ def purchase_lines_quarantine(spark: SparkSession, source_dir: str, output_path:
 def seller_delivery_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller state, revenue delivered inside the state and the share shipped to other states."""
     return A.seller_delivery_footprint(_exact(spark, source_dir))
+
+
+def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order: person, day, current status, basket size and totals."""
+    return O.fact_orders(sources(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals and all subtotals by year, product category and customer state (stages a table)."""
+    return sales_cube_of(_exact(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every person's scores for recency, frequency and spend (stages a table)."""
+    return C.customer_rfm_scores(_exact(spark, source_dir))
+
+
+def star_incremental_load(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """The star published year by year of landing (writes): rows of each table after each load."""
+    return LS.yearly_loads(sources(spark, source_dir), output_path or scratch_path(spark, "live-star"))
+
+
+def refresh_star_added_dimension(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """Full refresh of the cleaned sources with order statuses as a sixth dimension (writes); keys of each table."""
+    out = output_path or scratch_path(spark, "star")
+    dimensions = (*RETAIL_DIMENSIONS, P.STATUS_DIMENSION)
+    P.refresh_star(P.normalized(sources(spark, source_dir)), f"{out}/tables", f"{out}/profile", dimensions=dimensions)
+    return P.published_keys(spark, f"{out}/tables", dimensions)
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's weekly revenue, forecast four weeks ahead and tested on the last four (stages a table)."""
+    return forecast(_exact(spark, source_dir))
