@@ -72,18 +72,19 @@ def document_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str
 def prior(hosts: DataFrame) -> tuple[float, float]:
     """Beta prior of the hosts' failure rates, by moments: failures and passes to add to each host.
 
-    ``hosts`` has ``n`` documents and ``failed`` ones per host.  The spread
-    beyond what chance gives decides how much the prior weighs.
+    ``hosts`` has ``n`` documents and ``failed`` ones per host.  The hosts'
+    rates, weighted by their documents, spread by chance alone as much as there
+    are hosts; what goes beyond tells how alike the documents of one host are,
+    and so how little the prior weighs.  Hosts of one document say nothing about that.
     """
-    total = hosts.agg(F.count("*"), F.sum("n"), F.sum("failed"), F.sum(1 / F.col("n"))).first()
-    count, n, failed, inverse = total
+    count, n, failed, squares = hosts.agg(F.count("*"), F.sum("n"), F.sum("failed"), F.sum(F.col("n").cast("double") ** 2)).first()
     if not count:
         return 1.0, 1.0
     mean = min(max(failed / n, 0.5 / n), 1 - 0.5 / n)
-    noise = mean * (1 - mean)
-    spread = hosts.agg(F.sum(F.col("n") * (F.col("failed") / F.col("n") - mean) ** 2)).first()[0] * count / max(count - 1, 1) / n
-    beyond = spread - noise * inverse / count
-    weight = min(max((noise - spread) / beyond, 1.0), 1e6) if beyond > 0 else 1e6
+    spread = hosts.agg(F.sum(F.col("n") * (F.col("failed") / F.col("n") - mean) ** 2)).first()[0] / (mean * (1 - mean))
+    by_chance, at_most = count - 1, n - squares / n
+    alike = (spread - by_chance) / (at_most - by_chance) if at_most > by_chance else 0.0
+    weight = min(max((1 - alike) / alike, 1.0), 1e6) if alike > 0 else 1e6
     return weight * mean, weight * (1 - mean)
 
 
@@ -107,7 +108,7 @@ def judge(
     failed = F.lit(False)
     for rule in rules if rules is not None else (too_short(), too_repetitive()):
         failed = failed | F.coalesce(rule, F.lit(False))
-    judged = document_measures(docs, id_col, text_col, host_col).withColumn("base_failed", failed)
+    judged = stored(document_measures(docs, id_col, text_col, host_col), "measures").withColumn("base_failed", failed)
     failures = F.sum(F.col("base_failed").cast("long")).alias("failed")
     hosts = stored(judged.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), failures), "hosts")
     add_failed, add_passed = prior(hosts)

@@ -57,10 +57,14 @@ def drop_repeated_lines(
         .agg(F.collect_set("pos").alias("__dropped"))
     )
     lines = _lines(F.col(text_col))
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__dropped"))
-    kept = F.when(F.col("__dropped").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    )
+
+    def without_dropped(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__dropped"))
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    # the split text is the variable of an outer transform, so that it isn't split again for every line
+    joined = F.get(F.transform(F.array(lines), without_dropped), F.lit(0))
+    kept = F.when(F.col("__dropped").isNull(), F.col(text_col)).otherwise(joined)
     return (
         docs.join(dropped, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__version")), "left")
         .withColumns(

@@ -37,23 +37,54 @@ def rolling(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def match_starts(doc: np.ndarray, item: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in both where a match of at least ``shortest`` words begins and can't begin earlier.
+
+    Equal runs whose words before are equal too lie inside a longer match and
+    are never listed, so texts that repeat a word have few starts.
+    """
+    a, b = rolling(doc, shortest), rolling(item, shortest)
+    runs = np.unique(b)
+    at = np.flatnonzero(np.isin(a, runs))
+    if not len(at):
+        return at, at
+    words = np.unique(item)
+    kinds = len(words) + 2  # the last two: a word that the item lacks or no word before, in the text and in the item
+    before = np.append(doc[:1], doc)[at]
+    known = np.minimum(np.searchsorted(words, before), len(words) - 1)
+    word_a = np.where((words[known] == before) & (at > 0), known, len(words))
+    run_a = np.searchsorted(runs, a[at])
+    key = np.searchsorted(runs, b) * kinds + np.append(len(words) + 1, np.searchsorted(words, item[: len(b) - 1]))
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    # of the equal runs in the item, all but those behind the same word
+    bounds = (run_a * kinds, run_a * kinds + word_a, run_a * kinds + word_a + 1, (run_a + 1) * kinds)
+    low, same, after, high = (np.searchsorted(key, x) for x in bounds)
+    lows, counts = np.concatenate([low, after]), np.concatenate([same - low, high - after])
+    shift = np.repeat(np.cumsum(counts) - counts - lows, counts)
+    return np.repeat(np.concatenate([at, at]), counts), order[np.arange(counts.sum()) - shift]
+
+
+def match_lengths(doc: np.ndarray, item: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """How many words from ``at`` and ``to`` on are equal, by halving over sums of hashes."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(max(len(doc), len(item)), BASE)))
+    sums = [np.append(np.uint64(0), np.cumsum(w * powers[: len(w)])) for w in (doc, item)]
+    low, high = np.zeros(len(at), np.int64), np.minimum(len(doc) - at, len(item) - to)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = (sums[0][at + middle] - sums[0][at]) * powers[to] == (sums[1][to + middle] - sums[1][to]) * powers[at]
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return low
+
+
 def tiles(doc: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: ``(start in doc, start in item, length)``, longest first.
 
-    Matches of at least ``shortest`` words are extended from equal hashes along
-    their diagonal.  A match that a tile has cut comes back with its free parts.
+    A match that a tile has cut comes back with its free parts.
     """
-    a, b = rolling(doc, shortest), rolling(item, shortest)
-    order = np.argsort(b, kind="stable")
-    low, high = np.searchsorted(b[order], a, "left"), np.searchsorted(b[order], a, "right")
-    at = np.repeat(np.arange(len(a)), high - low)
-    within = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    to = order[low[at] + within]
-    key = np.lexsort((at, at - to))  # runs along each diagonal
-    at, to = at[key], to[key]
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (np.diff(to) != 1)))[: len(at)])
-    lengths = np.diff(np.append(new, len(at))) + shortest - 1
-    heap = [(-int(n), int(at[s]), int(to[s])) for s, n in zip(new, lengths)]
+    at, to = match_starts(doc, item, shortest)
+    lengths = match_lengths(doc, item, at, to)
+    heap = [(-int(n), int(at[s]), int(to[s])) for s, n in enumerate(lengths)]
     heapq.heapify(heap)
     doc_free, item_free = np.ones(len(doc), bool), np.ones(len(item), bool)
     found = []
@@ -164,7 +195,10 @@ def _finder(shared, shortest: int, coverage: float):
     return run
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    held = find_benchmark_passages(docs, benchmark, id_col=id_col, **options)
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; rows without an id stay.
+
+    Items of fewer words than a tile, like a bare "yes", stand in clean texts too and drop nothing.
+    """
+    held = find_benchmark_passages(docs, benchmark, shortest, id_col=id_col, **options).where(F.col("item_words") >= shortest)
     return docs.join(held.select(F.col("doc_id").alias("__held")).distinct(), F.col(id_col) == F.col("__held"), "left_anti")

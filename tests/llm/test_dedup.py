@@ -1,5 +1,6 @@
 """Line, passage and near-duplicate removal against brute-force versions."""
 
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,6 +18,16 @@ from starloom.llm.simhash import PAIRWISE, group_links, keep_one_of_each_group,
 from tests.llm.corpus import SCHEMA, documents, lower, rows, words_of
 
 
+def test_a_text_of_many_lines_loses_one_of_them_quickly(spark):
+    notice = "this made-up notice is long enough to be looked at"
+    text = "\n".join(["line"] * 200_000 + [notice, "end"])
+    docs = spark.createDataFrame([(i, text if i == 1 else notice) for i in range(1, 7)], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert time.monotonic() - start < 60
+    assert (got[1].n_lines, got[1].n_dropped, got[1].text) == (200_002, 1, "\n".join(["line"] * 200_000 + ["end"]))
+
+
 def test_lines_equal_brute_force(spark):
     data = rows()
     holders = defaultdict(set)

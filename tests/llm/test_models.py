@@ -137,6 +137,18 @@ def test_bad_host_takes_its_documents_along_but_a_small_one_gets_the_benefit_of_
     assert kept[3001] and kept[3002] and not kept[3000] and kept[1]
 
 
+def test_a_bad_host_stays_bad_among_many_hosts_of_one_document(spark):
+    hosts = [("bad", 1000, 950)] + [(f"good{i}", 1000, 20) for i in range(5)]
+    small = [(f"small{i}", 1, int(i % 5 == 0)) for i in range(5000)]
+    for rows in (hosts, hosts + small):
+        failed, passed = host_rules.prior(spark.createDataFrame(rows, "host string, n long, failed long"))
+        assert (950 + failed) / (1000 + failed + passed) > 0.9
+        assert (1 + failed) / (1 + failed + passed) < 0.9  # one bad document says little
+    alike = [(f"h{i}", 100, 20) for i in range(50)]
+    failed, passed = host_rules.prior(spark.createDataFrame(alike, "host string, n long, failed long"))
+    assert failed + passed > 1000 and abs(failed / (failed + passed) - 0.2) < 1e-6
+
+
 RULES = [("com", "/", "allow"), ("bad.com", "/en/", "block"), ("www.bad.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
@@ -211,6 +223,13 @@ def test_tiles_equal_brute_force():
         assert sum(n for *_, n in found) == greedy_tiling(doc, item, 3)
 
 
+def test_tiles_of_a_text_that_repeats_one_word():
+    word = np.uint64(7)
+    starts = tiling.match_starts(np.full(100_000, word), np.full(200, word), 5)
+    assert len(starts[0]) < 101_000  # not one for every pair of places
+    assert tiling.tiles(np.full(100_000, word), np.full(200, word), 5) == [(0, 0, 200)]
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = [f"q{i}" for i in range(40)]
     moved = " ".join(item[20:]) + " and " + " ".join(item[:20]).upper() + "."
@@ -222,6 +241,6 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted(map(tuple, got), key=str) == sorted(long + short, key=str)
     left = tiling.without_benchmark_passages(documents(spark, data), bench.where("item_id <> 8"))
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 4, 5]
-    left = tiling.without_benchmark_passages(documents(spark, data), bench)
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 4, 5]
+    left = tiling.without_benchmark_passages(documents(spark, data), bench)  # an item of two words drops nothing
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 4, 5]
     assert tiling.find_benchmark_passages(documents(spark, data), bench.limit(0)).count() == 0
