@@ -23,7 +23,9 @@ def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out lines that many documents share; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    own = {c: f"own {c}" for c in ("n_lines", "n_dropped") if c in docs.columns}  # the counts take these names
+    kept = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({new: old for old, new in own.items()})
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
