@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.geo_trim import trim_outliers
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
+from starloom.plans import buyers as B
 from starloom.plans import customers as C
 from starloom.plans import gate as G
+from starloom.plans import history as H
 from starloom.plans import incremental as I
 from starloom.plans import learning as L
 from starloom.plans import live_star as LS
+from starloom.plans import load_profiles as LP
+from starloom.plans import nearby as N
 from starloom.plans import orders as O
 from starloom.plans import pipeline as P
 from starloom.plans import quarantine as QL
@@ -33,7 +37,6 @@ from starloom.plans.retail import (
     SELLER,
     build_fact,
     build_retail_dimensions,
-    line_hot_keys,
 )
 from starloom.session import scratch_path
 from starloom.sources.tables import RetailSources, load_parquet_sources
@@ -111,10 +114,7 @@ def fanout_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much the default customer lookup inflates lines and revenue against the exact one."""
     src = sources(spark, source_dir)
     dims = build_retail_dimensions(src)
-    hot = line_hot_keys(src)
-    return A.fanout_inflation(
-        build_fact(src, dims, "person", line_hot=hot), build_fact(src, dims, "exact", line_hot=hot)
-    )
+    return A.fanout_inflation(build_fact(src, dims, "person"), build_fact(src, dims, "exact"))
 
 
 def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -444,3 +444,23 @@ def refresh_star_added_dimension(spark: SparkSession, source_dir: str, output_pa
 def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's weekly revenue, forecast four weeks ahead and tested on the last four (stages a table)."""
     return forecast(_exact(spark, source_dir))
+
+
+def measure_drift_between_loads(spark: SparkSession, source_dir: str, profile_path: str | None = None) -> DataFrame:
+    """How far each monthly load's prices and freights lie from the load before (writes the loads' profiles)."""
+    return LP.measure_drift_between_loads(sources(spark, source_dir), profile_path or scratch_path(spark, "load-profiles"))
+
+
+def fact_sales_point_in_time(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """The sales fact with each person's address at the time of purchase (writes it and the customer history)."""
+    return H.publish_history(sources(spark, source_dir), output_path or scratch_path(spark, "history"))
+
+
+def sellers_near_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sellers within 50 km of every postal prefix with customers."""
+    return N.sellers_near_customers(build_retail_dimensions(sources(spark, source_dir)))
+
+
+def distinct_buyers_any_period(spark: SparkSession, source_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Estimated distinct buyers of the week, month and year up to each day (writes the summaries it reads them from)."""
+    return B.distinct_buyers_any_period(sources(spark, source_dir), summary_path or scratch_path(spark, "buyers"))

@@ -29,12 +29,12 @@ from starloom.sources.tables import RetailSources
 Star = Mapping[str, DataFrame]
 
 
-def exact_star(src: RetailSources, balance_hot_keys: bool = True) -> dict[str, DataFrame]:
+def exact_star(src: RetailSources, balance_hot_keys: bool = False) -> dict[str, DataFrame]:
     dims = build_retail_dimensions(src)
     return {**dims, FACT: build_fact(src, dims, "exact", balance_hot_keys)}
 
 
-def default_star(src: RetailSources, balance_hot_keys: bool = True) -> dict[str, DataFrame]:
+def default_star(src: RetailSources, balance_hot_keys: bool = False) -> dict[str, DataFrame]:
     dims = build_retail_dimensions(src)
     return {**dims, FACT: build_fact(src, dims, "person", balance_hot_keys)}
 

@@ -19,8 +19,10 @@ Plan of the fact, written for data far larger than memory:
   shopper record's own grain (every record's grain is in Dim_Cliente).
 * Product, seller and (in the default lookup) person keys are looked up by
   joins, because a business key may match several dimension rows.  Those
-  joins split hot keys over several tasks (:mod:`starloom.operators.skew`):
-  one seller may hold a tenth of all lines.
+  joins are the line-level ones without a later use of their partitioning, so
+  adaptive execution may split a hot key over several tasks: one seller may
+  hold a tenth of all lines.  (:mod:`starloom.operators.skew` does the same
+  where adaptive execution is off.)
 """
 
 from __future__ import annotations
@@ -210,8 +212,10 @@ def order_side(
     )
 
 
-def line_side(src: RetailSources, dims: Mapping[str, DataFrame], line_hot: HotKeys | None) -> DataFrame:
-    """Order lines with every matching product key and seller key (left lookups)."""
+def line_side(
+    src: RetailSources, dims: Mapping[str, DataFrame], line_hot: HotKeys | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Order lines with every matching product key and seller key (left lookups), and the source columns ``keep``."""
     hot = line_hot or {}
     lines = src.purchase_lines
     salt = [c for c in ("order_id", "order_item_id", "loaded_at", "price") if c in lines.columns]
@@ -220,7 +224,12 @@ def line_side(src: RetailSources, dims: Mapping[str, DataFrame], line_hot: HotKe
     out = salted_join(lines, products, "product_id", "__product", "left", hot.get("product_id"), salt)
     out = salted_join(out, sellers, "seller_id", "__seller", "left", hot.get("seller_id"), salt)
     return out.select(
-        "order_id", "id_produto", "id_vendedor", F.col("price").alias("preco"), F.col("freight_value").alias("valor_frete")
+        "order_id",
+        "id_produto",
+        "id_vendedor",
+        F.col("price").alias("preco"),
+        F.col("freight_value").alias("valor_frete"),
+        *keep,
     )
 
 
@@ -228,8 +237,9 @@ def build_fact(
     src: RetailSources,
     dims: Mapping[str, DataFrame],
     customer_lookup: str = "person",
-    balance_hot_keys: bool = True,
+    balance_hot_keys: bool = False,
     line_hot: HotKeys | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fato_Vendas: one row per pairing of line, order row, shopper row and matches.
 
@@ -240,15 +250,16 @@ def build_fact(
     a match give null keys; nothing is deduplicated or aggregated and the line
     number is dropped, so equal rows are legitimate.
 
-    ``balance_hot_keys`` runs a bounded heavy-hitter pass over the lines (and
-    the shoppers) to split hot keys in the lookup joins.  ``line_hot`` passes hot products
-    and sellers found earlier (for instance when building both facts).
+    Adaptive execution splits the partitions of hot products, sellers and
+    persons.  Where it is off, ``balance_hot_keys`` does so by a pass over the
+    lines (and the shoppers) that finds the hot keys first; ``line_hot`` passes
+    hot products and sellers found earlier.  ``keep`` adds columns of the lines.
     """
     if line_hot is None and balance_hot_keys:
         line_hot = line_hot_keys(src)
     person_hot = person_hot_keys(src) if balance_hot_keys and customer_lookup == "person" else None
     orders = order_side(src, dims, customer_lookup, person_hot)
-    lines = line_side(src, dims, line_hot)
+    lines = line_side(src, dims, line_hot, keep)
     fact = lines.join(orders, "order_id", "inner")
     return fact.select(
         "id_produto",
@@ -259,13 +270,14 @@ def build_fact(
         "preco",
         "valor_frete",
         "status_pedido",
+        *keep,
     )
 
 
 def build_star(
     src: RetailSources,
     customer_lookup: str = "person",
-    balance_hot_keys: bool = True,
+    balance_hot_keys: bool = False,
     dimensions: Sequence[DimensionSpec] = RETAIL_DIMENSIONS,
 ) -> dict[str, DataFrame]:
     """The declared dimensions and the fact, in build order; the fact needs the five retail ones."""
