@@ -74,3 +74,26 @@ def test_no_shuffle_on_the_date_key(spark):
             assert "SortMergeJoin [id_tempo" not in _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set(limit, before)
+
+
+def test_adaptive_execution_splits_a_hot_seller(spark):
+    """With partitions as large against the threshold as on real data, the hot key's partition is read in parts."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.files.maxPartitionBytes": "200000",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        fact = jobs.fact_sales_exact(spark, data_dir("sf0.1"))
+        fact.collect()
+        assert "skew=true" in _plan(fact)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

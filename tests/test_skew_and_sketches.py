@@ -109,6 +109,6 @@ def test_exact_lookup_conserves_pairings(spark):
 
 def test_salted_exchange_in_plan(spark):
     src = jobs.sources(spark, data_dir("sf0.01"))
-    fact = build_fact(src, build_retail_dimensions(src), "exact")
+    fact = build_fact(src, build_retail_dimensions(src), "exact", balance_hot_keys=True)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(product_id" in plan and "__salt" in plan
