@@ -14,6 +14,7 @@ from starloom.operators.geo_trim import trim_outliers
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import buyers as B
+from starloom.plans import cities as CT
 from starloom.plans import customers as C
 from starloom.plans import gate as G
 from starloom.plans import history as H
@@ -464,3 +465,8 @@ def sellers_near_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_buyers_any_period(spark: SparkSession, source_dir: str, summary_path: str | None = None) -> DataFrame:
     """Estimated distinct buyers of the week, month and year up to each day (writes the summaries it reads them from)."""
     return B.distinct_buyers_any_period(sources(spark, source_dir), summary_path or scratch_path(spark, "buyers"))
+
+
+def city_spelling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of every city with the one to use instead (stages tables)."""
+    return CT.city_spelling_merge(sources(spark, source_dir))
