@@ -93,15 +93,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page URL, by curated rules and by token combinations of badly labelled pages.
-
-    ``labels`` marks pages by their id; one of low quality or toxic is bad.
-    """
-    pages = table(spark, folder, "pages").select("page_id", "url")
-    labels = quality_labels(spark, folder).where("label is not null")
-    labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", (F.col("label") == 0).alias("bad"))
+    """Allow or block every page URL, by curated rules and by token combinations of pages whose text looks bad."""
+    pages = table(spark, folder, "pages")
+    labelled = pages.select("url", url_rules.looks_bad(F.col("html")).alias("bad"))
     curated = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(pages, curated, labelled)
+    return url_rules.judge_urls(pages.select("page_id", "url"), curated, labelled)
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

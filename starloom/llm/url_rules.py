@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import stored
 from starloom.llm.text import LOWER, UPPER
 
 BAD = "!bad"  # cannot be a URL token, which has letters and digits only
@@ -58,6 +59,19 @@ def curated_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _merged_tokens(urls: DataFrame) -> DataFrame:
+    """``(item, tokens)``: tokens that stand in exactly the same URLs, under the name of the first.
+
+    A URL template of k fixed tokens would otherwise give 2**k combinations that say the same.  Tokens of
+    all URLs, and those of bad URLs alone, are left out: no combination gains by them.
+    """
+    held = urls.select(F.explode("tokens").alias("token"), "url", "bad")
+    places = [F.sum(F.xxhash64(F.lit(seed), "url", "bad").cast("decimal(38,0)")).alias(f"s{seed}") for seed in (1, 2)]
+    kinds = held.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *places)
+    some = kinds.where((F.col("n") < urls.count()) & (F.col("n_bad") < F.col("n")))
+    return some.groupBy("n", "n_bad", "s1", "s2").agg(F.min("token").alias("item"), F.array_sort(F.collect_set("token")).alias("tokens"))
+
+
 def learn_rules(
     labelled: DataFrame, min_support: float = 0.005, min_urls: int = 25, min_confidence: float = 0.7, min_odds_ratio: float = 1.5
 ) -> DataFrame:
@@ -70,22 +84,38 @@ def learn_rules(
     fulfils however common bad URLs are.  Rules that a shorter one of no less confidence makes superfluous are
     left out.  ``min_support`` bounds the combinations that are tried.
     """
-    baskets = labelled.where("url is not null").select(
-        F.when(F.col("bad"), F.array_append(tokens_of(F.col("url")), F.lit(BAD))).otherwise(tokens_of(F.col("url"))).alias("items")
-    )
-    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    known = labelled.where("url is not null").select("url", F.coalesce("bad", F.lit(False)).alias("bad"))
+    urls = known.withColumn("tokens", tokens_of(F.col("url")))
+    total, bad = urls.agg(F.count("*"), F.count_if("bad")).first()
     telling = F.col("confidence") * (total - bad) >= min_odds_ratio * bad * (1 - F.col("confidence"))
     support = min(1.0, max(min_support, min_urls / max(total, 1)))
+    merged = stored(_merged_tokens(urls).select("item", "tokens"), "url-tokens")
+    items = F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items"))
+    baskets = (
+        urls.groupBy("url", "bad", "tokens")
+        .agg(F.count("*").cast("int").alias("n"))
+        .select("url", "bad", "n", F.explode("tokens").alias("item"))
+        .join(merged.select("item"), "item")
+        .groupBy("url", "bad", "n")
+        .agg(F.collect_list("item").alias("items"))
+        .select(F.explode(F.array_repeat(items, F.col("n"))).alias("items"))
+    )
+    rare = total / max(baskets.count(), 1)  # the support counts all URLs, also those without an item
+    support = min(1.0, support * rare)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     combined = model.associationRules.where((F.get("consequent", F.lit(0)) == BAD) & (F.size("antecedent") > 1))
     single = (
-        baskets.select(F.explode(F.array_remove("items", BAD)).alias("token"), F.array_contains("items", BAD).alias("bad"))
+        urls.select(F.explode("tokens").alias("token"), "bad")
         .groupBy("token")
         .agg(F.count_if("bad").alias("n_bad"), (F.count_if("bad") / F.count("*")).alias("confidence"))
         .where((F.col("n_bad") >= min_urls) & (F.col("confidence") >= min_confidence))
     )
     rules = (
-        combined.select(F.array_sort("antecedent").alias("tokens"), "confidence")
+        combined.select("antecedent", F.explode("antecedent").alias("item"), "confidence")
+        .join(merged, "item")
+        .groupBy("antecedent", "confidence")
+        .agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .select("tokens", "confidence")
         .union(single.select(F.array("token"), "confidence"))
         .where(telling)
         .withColumn("rule_id", F.xxhash64("tokens"))
@@ -132,3 +162,10 @@ def judge_urls(
         .join(blocked, "url", "left")
         .select("page_id", "host", "path", "rule", F.coalesce("verdict", "learnt", F.lit("allow")).alias("verdict"))
     )
+
+
+def looks_bad(html: Column, min_words: int = 50, max_symbol_share: float = 0.1) -> Column:
+    """Whether a page has fewer than ``min_words`` words of text, or more than a share of them end in ``#``, ``*``, ``%`` or the like."""
+    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    words, marked = F.regexp_count(text, F.lit(r"\S+")), F.regexp_count(text, F.lit(r"[#*%$|~^]{2,}(?=\s|$)"))
+    return (words < min_words) | (marked > max_symbol_share * words)

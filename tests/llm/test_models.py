@@ -194,6 +194,21 @@ def test_learnt_rules_find_a_planted_combination(spark):
     assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, nothing, labelled).collect()} == {1: "block", 2: "allow"}
 
 
+def test_a_url_template_of_many_tokens_is_one_item(spark):
+    path = "/".join(f"part{i}" for i in range(25))
+    urls = [(f"x://a{i}.org/{path}/{'casino' if i % 2 else 'garden'}/{i}", i % 2 == 1 and i % 20 != 1) for i in range(400)]
+    urls += [(f"x://b{i}.org/{'casino' if i % 2 else 'music'}/{i}", False) for i in range(600)]
+    rules = url_rules.learn_rules(spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert [(set(r.tokens), round(r.confidence, 3)) for r in rules] == [({"casino", *path.split("/")}, 0.9)]
+
+
+def test_pages_are_judged_by_their_text(spark):
+    good = "<p>" + "plain words " * 40 + "</p>"
+    pages = [good, "<p>few words</p><script>" + "var x " * 90 + "</script>", "<p>" + "junk%%% *** words### " * 30, None, ""]
+    rows = spark.createDataFrame(list(enumerate(pages)), "i int, html string").select("i", url_rules.looks_bad(F.col("html")).alias("bad"))
+    assert {r.i: r.bad for r in rows.collect()} == {0: False, 1: True, 2: True, 3: True, 4: True}
+
+
 def greedy_tiling(doc, item, shortest):
     """Tiles found by comparing every pair of places, again after each tile."""
     doc, item, covered = list(doc), list(item), 0
