@@ -85,7 +85,7 @@ def learn_rules(
     left out.  ``min_support`` bounds the combinations that are tried.
     """
     known = labelled.where("url is not null").select("url", F.coalesce("bad", F.lit(False)).alias("bad"))
-    urls = known.withColumn("tokens", tokens_of(F.col("url")))
+    urls = stored(known.withColumn("tokens", tokens_of(F.col("url"))), "labelled-urls")
     total, bad = urls.agg(F.count("*"), F.count_if("bad")).first()
     telling = F.col("confidence") * (total - bad) >= min_odds_ratio * bad * (1 - F.col("confidence"))
     support = min(1.0, max(min_support, min_urls / max(total, 1)))
