@@ -7,7 +7,7 @@ from starloom import jobs
 from starloom.operators.quality import QualityGateError
 from starloom.operators.versions import TableVersions, landed_between
 from starloom.plans import live_star
-from starloom.plans.pipeline import normalized, same_multiset
+from starloom.plans.pipeline import normalized, refresh_star, same_multiset
 from starloom.plans.retail import TABLE_NAMES, build_star
 from tests.conftest import data_dir
 from tests.fixture_tables import edge_sources
@@ -78,3 +78,12 @@ def test_failed_gate_publishes_nothing(spark, workdir):
 def test_missing_table(spark, workdir):
     with pytest.raises(ValueError):
         TableVersions(spark, workdir).table("Fato_Vendas")
+
+
+def test_full_refresh_switches_all_tables_at_once(spark, workdir):
+    src = edge_sources(spark)
+    written = {r.table_name: r.row_count for r in refresh_star(src, f"{workdir}/t", f"{workdir}/p", at_once=True).collect()}
+    assert written == {n: df.count() for n, df in published(spark, f"{workdir}/t").items()}
+    refresh_star(src, f"{workdir}/t", f"{workdir}/p", at_once=True)
+    assert [v.number for v in TableVersions(spark, f"{workdir}/t").history()] == [1, 2]
+    assert not agree(published(spark, f"{workdir}/t"), build_star(src))
