@@ -7,8 +7,11 @@ into shards by anchor; each shard builds a compressed index of its distinct
 passages and streams them through it to find each window's first owner.
 
 A notice in very many documents gives its anchors more passages than a task can
-index, as each reaches into the text around the notice.  Windows of such
-crowded anchors are compared by their hashes, which spread over all tasks.
+index, as each reaches into the text around the notice.  Passages of such
+crowded anchors are first cut down to the windows that different passages
+share, found by hashes that spread over all tasks.  What is left is mostly the
+notice itself, so its copies merge.  It is dealt anew by anchors of longer runs
+and then indexed like the rest.
 """
 
 from __future__ import annotations
@@ -40,12 +43,17 @@ def window_minimum(values: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
+def window_anchors(words: np.ndarray, window: int, run: int = ANCHOR_WORDS) -> np.ndarray:
+    """Of each window, the smallest hash of ``run`` consecutive words in it."""
+    run = min(run, window)
+    return window_minimum(rolling(words, run), window - run + 1)
+
+
 def anchored_passages(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor, first window, number of windows)`` of each run of windows with one anchor."""
     if len(words) < window:
         return (np.zeros(0, np.int64),) * 3
-    runs = min(ANCHOR_WORDS, window)
-    anchors = window_minimum(rolling(words, runs), window - runs + 1)
+    anchors = window_anchors(words, window)
     starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     return anchors[starts].view(np.int64), starts, np.diff(np.append(starts, len(anchors)))
 
@@ -93,12 +101,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
         passages.where(kind).groupBy("anchor", "words").agg(F.min("doc_id").alias("owner")).select("anchor", *content, "words", "owner")
         for kind in ("not crowded", "crowded")
     ]
-    earlier = (
-        distinct[0].repartition(shuffle_partitions(docs.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_searcher(window), "h1 long, h2 long, spans array<struct<first:long,last:long,owner:long>>")
-        .union(_earlier_by_hash(distinct[1], window))
-    )
+    earlier = _indexed(distinct[0], window).union(_indexed_crowds(distinct[1], window))
     spans = F.filter("spans", lambda s: s["owner"] < F.col("doc_id"))
     removed = (
         passages.select("doc_id", "version", "start", *content)
@@ -113,26 +116,81 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     )
 
 
-def _earlier_by_hash(distinct: DataFrame, window: int) -> DataFrame:
-    """``(h1, h2, spans)`` like those of ``_searcher``, without bringing the passages of an anchor together.
+def _indexed(distinct: DataFrame, window: int) -> DataFrame:
+    """``(h1, h2, spans)``: for each passage, the first owner of its windows among all passages of its anchor."""
+    return (
+        distinct.repartition(shuffle_partitions(distinct.sparkSession), "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_searcher(window), "h1 long, h2 long, spans array<struct<first:long,last:long,owner:long>>")
+    )
+
+
+def _indexed_crowds(distinct: DataFrame, window: int, run: int = ANCHOR_WORDS) -> DataFrame:
+    """The same for passages whose anchors, of ``run`` words, have too many of them for one task.
 
-    One span gives the whole passage to its own owner; further ones name the
-    windows that a smaller document holds.
+    One span gives the whole passage to its own owner.  Further ones come from
+    an index of the pieces that other passages share, dealt by longer runs.
+    Anchors that are still crowded are split again; a run as long as the window
+    leaves one window for each anchor.
     """
+    run = min(window, run + 2 * ANCHOR_WORDS)
     distinct = stored(distinct.select("h1", "h2", "words", "owner"), "crowded")
     windows = distinct.mapInArrow(_window_hashes(window), "h1 long, h2 long, owner long, at long, w1 long, w2 long")
-    first = stored(
-        windows.groupBy("w1", "w2").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last").select("w1", "w2", "first"),
-        "first-owners",
+    shared = stored(windows.groupBy("w1", "w2").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").select("w1", "w2"), "shared-windows")
+    places = windows.join(shared, ["w1", "w2"]).groupBy("h1", "h2").agg(F.array_sort(F.collect_list("at")).alias("places"))
+    pieces = stored(
+        distinct.join(places, ["h1", "h2"]).select("h1", "h2", "owner", "words", "places").mapInArrow(
+            _shared_pieces(window, run), "h1 long, h2 long, owner long, at long, anchor long, words binary"
+        ),
+        "pieces",
     )
+    content = [F.xxhash64("words").alias("p1"), F.xxhash64(F.lit(1), "words").alias("p2")]
+    merged = pieces.groupBy("anchor", "words").agg(F.min("owner").alias("owner"))
+    merged = merged.select("anchor", *[c.alias(h) for c, h in zip(content, ("h1", "h2"))], "words", "owner")
+    n_words = F.size(F.split(F.col("words").cast("string"), " "))
+    if run < window:
+        crowded = stored(merged.groupBy("anchor").agg(F.sum(n_words).alias("n")).where(F.col("n") > CROWDED_WORDS).select("anchor"), "crowded-anchors")
+        found = _indexed(merged.join(crowded, "anchor", "left_anti"), window)
+        if not crowded.isEmpty():
+            found = found.union(_indexed_crowds(merged.join(crowded, "anchor", "left_semi"), window, run))
+    else:
+        found = _indexed(merged, window)
+
+    def moved(s: Column) -> Column:
+        return F.struct((s["first"] + F.col("at")).alias("first"), (s["last"] + F.col("at")).alias("last"), s["owner"].alias("owner"))
+
+    found = found.withColumnsRenamed({"h1": "p1", "h2": "p2"})
+    taken = pieces.select("h1", "h2", "at", *content).join(found, ["p1", "p2"]).select("h1", "h2", F.transform("spans", moved).alias("spans"))
+    own = F.struct(F.lit(0).cast("long").alias("first"), (n_words - window).cast("long").alias("last"), F.col("owner"))
+    whole = distinct.select("h1", "h2", F.array(own).alias("spans"))
+    return whole.union(taken).groupBy("h1", "h2").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def _shared_pieces(window: int, run: int):
+    """Cuts passages into runs of the windows at ``places`` that have one anchor."""
+    schema = pa.schema([(n, pa.int64()) for n in ("h1", "h2", "owner", "at", "anchor")] + [("words", pa.binary())])
+
+    def cut(batch: pa.RecordBatch, hashes: WordHashes) -> pa.RecordBatch:
+        row, at, anchor, pieces = [], [], [], []
+        for i, (text, places) in enumerate(zip(texts(batch.column(3)), batch.column(4))):
+            words, places = text.split(), places.values.to_numpy()
+            anchors = window_anchors(hashes.of(words), window, run)[places].view(np.int64)
+            new = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (np.diff(places) > 1))))
+            first, last = places[new].tolist(), places[np.append(new[1:], len(places)) - 1].tolist()
+            row += [i] * len(new)
+            at += first
+            anchor += anchors[new].tolist()
+            pieces += [b" ".join(words[a : b + window]) for a, b in zip(first, last)]
+        ids = [batch.column(c).take(pa.array(row, pa.int64())) for c in range(3)]
+        return pa.record_batch([*ids, pa.array(at, pa.int64()), pa.array(anchor, pa.int64()), pa.array(pieces, pa.binary())], schema=schema)
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for offset in range(0, len(batch), 1000):
+                yield cut(batch.slice(offset, 1000), hashes)
 
-    def span(start: Column, stop: Column, owner: str) -> Column:
-        return F.struct(start.cast("long").alias("first"), stop.cast("long").alias("last"), F.col(owner).alias("owner"))
-
-    taken = windows.join(first, ["w1", "w2"]).where("first < owner").select("h1", "h2", span(F.col("at"), F.col("at"), "first").alias("span"))
-    last = F.size(F.split(F.col("words").cast("string"), " ")) - window
-    whole = distinct.select("h1", "h2", span(F.lit(0), last, "owner").alias("span"))
-    return whole.union(taken).groupBy("h1", "h2").agg(F.collect_list("span").alias("spans"))
+    return parts
 
 
 def _window_hashes(window: int):
