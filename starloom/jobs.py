@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.geo_trim import trim_outliers
+from starloom.operators.star import publish_declared_star, read_sources
 from starloom.plans import analytics as A
 from starloom.plans import audits as Q
 from starloom.plans import buyers as B
@@ -39,6 +40,7 @@ from starloom.plans.retail import (
     build_fact,
     build_retail_dimensions,
 )
+from starloom.plans.wholesale import WHOLESALE
 from starloom.session import scratch_path
 from starloom.sources.tables import RetailSources, load_parquet_sources
 
@@ -470,3 +472,9 @@ def distinct_buyers_any_period(spark: SparkSession, source_dir: str, summary_pat
 def city_spelling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every spelling of every city with the one to use instead (stages tables)."""
     return CT.city_spelling_merge(sources(spark, source_dir))
+
+
+def star_from_declarations(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """The star of a wholesaler's orders, from declarations alone (writes): rows and null keys of each table."""
+    out = output_path or scratch_path(spark, "wholesale")
+    return publish_declared_star(WHOLESALE, read_sources(spark, WHOLESALE, source_dir), f"{out}/tables", f"{out}/profile")

@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ("shoppers", "merchants", "products", "purchases", "purchase_lines", "category_names", "geo_points")
+WHOLESALE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
 
 
 def data_dir(scale: str) -> str:
@@ -18,7 +19,8 @@ def data_dir(scale: str) -> str:
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
+    wholesale = [t for t in WHOLESALE_TABLES if os.path.exists(f"{folder}/{t}.parquet")]
+    for t in (*SOURCE_TABLES, *wholesale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
