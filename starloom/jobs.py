@@ -24,6 +24,7 @@ from starloom.plans import learning as L
 from starloom.plans import live_star as LS
 from starloom.plans import load_profiles as LP
 from starloom.plans import nearby as N
+from starloom.plans import order_feed as OF
 from starloom.plans import orders as O
 from starloom.plans import pipeline as P
 from starloom.plans import quarantine as QL
@@ -478,3 +479,8 @@ def star_from_declarations(spark: SparkSession, source_dir: str, output_path: st
     """The star of a wholesaler's orders, from declarations alone (writes): rows and null keys of each table."""
     out = output_path or scratch_path(spark, "wholesale")
     return publish_declared_star(WHOLESALE, read_sources(spark, WHOLESALE, source_dir), f"{out}/tables", f"{out}/profile")
+
+
+def order_change_feed(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
+    """The orders that each monthly load adds or changes (writes the order fact, the feed and what they need)."""
+    return OF.monthly_feed(sources(spark, source_dir), output_path or scratch_path(spark, "order-feed"))
