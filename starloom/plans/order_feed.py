@@ -1,7 +1,9 @@
 """A feed of new and changed orders, for copies of the order-level fact elsewhere.
 
 Each monthly load takes in the orders and lines that have landed since the last
-one and works out anew only the orders that they belong to.  Landed rows are
+one and works out anew only the orders that they belong to.  Only those are
+written, and they replace their earlier rows in the fact; of all that has landed
+before, only rows of such orders cross the network.  Landed rows are
 kept beside the fact, so lines may wait there for their order.  The fact, the
 feed and the landed rows switch at once (:mod:`starloom.operators.versions`),
 and the switch records how far the load has come: a load that was stopped
@@ -12,9 +14,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.key_filter import may_match
 from starloom.operators.versions import TableParts, TableVersions, landed_between, union_of
 from starloom.plans.orders import fact_orders
 from starloom.sources.tables import RetailSources
@@ -36,7 +40,7 @@ def changes(rows: DataFrame, feed: DataFrame | None, year: int, month: int) -> D
     if feed is None:
         return rows.select(*load, F.lit("novo").alias("tipo"), *rows.columns)
     newest = (
-        feed.join(rows.select("id_pedido"), "id_pedido", "left_semi")
+        may_match(feed, "id_pedido", rows)
         .groupBy(F.col("id_pedido").alias("__order"))
         .agg(F.max_by(F.struct(*rows.columns), F.struct("ano_carga", "mes_carga")).alias("before"))
     )
@@ -70,15 +74,17 @@ def load_month(src: RetailSources, root: str, year: int, month: int, max_parts:
     for name, part in new.items():
         tables[name] = TableParts(part.schema, (*(tables[name].parts if name in tables else ()), *part.parts))
 
-    orders, lines = (store.read(tables[n]).join(touched, "order_id", "left_semi") for n in (ORDERS, LINES))
-    fact = fact_orders(src.replace(purchases=orders, purchase_lines=lines))
-    of_touched = F.col("id_pedido") == F.col("order_id")
-    if last:
-        fact = fact.union(store.read(tables[FACT]).join(touched, of_touched, "left_anti"))
-    tables[FACT] = store.write(FACT, fact)
-    rows = store.read(tables[FACT]).join(touched, of_touched, "left_semi")
+    # an order that gets through by chance does so with all its rows, and comes out as it was
+    orders, lines = (may_match(store.read(tables[n]), "order_id", touched) for n in (ORDERS, LINES))
+    orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shoppers = may_match(src.shoppers, "customer_id", orders)
+        fact = store.write(FACT, fact_orders(src.replace(purchases=orders, purchase_lines=lines, shoppers=shoppers)))
+    finally:
+        orders.unpersist()
+    tables[FACT] = TableParts(fact.schema, (*(tables[FACT].parts if last else ()), *fact.parts), "id_pedido")
     feed = store.read(tables[FEED]) if last else None
-    tables[FEED] = store.write(FEED, changes(rows, feed, year, month), tables.get(FEED))
+    tables[FEED] = store.write(FEED, changes(store.read(fact), feed, year, month), tables.get(FEED))
     store.publish({n: store.folded(n, t) if len(t.parts) > max_parts else t for n, t in tables.items()}, mark)
     return True
 

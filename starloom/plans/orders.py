@@ -19,8 +19,10 @@ def fact_orders(src: RetailSources) -> DataFrame:
     zero totals; lines without an order appear nowhere.  A repeated source row
     changes nothing.
     """
-    orders = latest_rows(src.purchases.select("order_id", "customer_id", "order_status", "order_purchase_timestamp", "loaded_at"), *ORDER_KEY)
     persons = src.shoppers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("id_negocio_cliente"))
+    snapshots = src.purchases.select("order_id", "customer_id", "order_status", "order_purchase_timestamp", "loaded_at")
+    # persons first: what is then grouped by order stays where its lines arrive
+    orders = latest_rows(snapshots.join(persons, "customer_id", "left").drop("customer_id"), *ORDER_KEY)
     lines = latest_rows(
         src.purchase_lines.select("order_id", "order_item_id", "seller_id", "price", "freight_value", "loaded_at"), *LINE_KEY
     )
@@ -31,7 +33,7 @@ def fact_orders(src: RetailSources) -> DataFrame:
         as_double(money_sum("freight_value")).alias("frete"),
     )
     zero, none = F.lit(0.0), F.lit(0).cast("bigint")
-    return orders.join(persons, "customer_id", "left").join(baskets, "order_id", "left").select(
+    return orders.join(baskets, "order_id", "left").select(
         F.col("order_id").alias("id_pedido"),
         "id_negocio_cliente",
         purchase_date("order_purchase_timestamp").alias("data"),

@@ -7,6 +7,7 @@ from starloom.plans import order_feed
 from starloom.plans.orders import fact_orders
 from starloom.plans.pipeline import same_multiset
 from tests.conftest import data_dir
+from tests.fixture_tables import PURCHASES, edge_sources
 
 ORDER = "id_pedido string, id_negocio_cliente string, data date, status_pedido string, itens long, vendedores long, receita double, frete double"
 
@@ -49,3 +50,18 @@ def test_only_real_differences_are_changes(spark):
     feed = order_feed.changes(spark.createDataFrame(old, ORDER), None, 2024, 12)
     found = order_feed.changes(spark.createDataFrame(now, ORDER), feed, 2025, 1).collect()
     assert {(r.ano_carga, r.mes_carga, r.tipo, r.id_pedido) for r in found} == {(2025, 1, "alterado", "b"), (2025, 1, "alterado", "c"), (2025, 1, "novo", "d")}
+
+
+def test_a_load_writes_only_the_orders_it_touches(spark, workdir):
+    src, store = edge_sources(spark), TableVersions(spark, workdir)
+    late = spark.createDataFrame([(*PURCHASES[1][:2], "delivered", PURCHASES[1][3])], "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz")
+    late = late.withColumn("loaded_at", F.lit("2018-07-02").cast("timestamp_ntz"))
+    src = src.replace(purchases=src.purchases.unionByName(late))
+    order_feed.load_month(src, workdir, 2018, 6)
+    order_feed.load_month(src, workdir, 2018, 7)
+    fact = store.current().tables[order_feed.FACT]
+    assert [rows for _, rows in fact.parts] == [5, 1]
+    assert same_multiset(store.read(fact), fact_orders(src))
+    folded = store.folded(order_feed.FACT, fact)
+    assert folded.row_count == 5 and folded.key == fact.key
+    assert [(r.tipo, r.id_pedido) for r in store.table(order_feed.FEED).where("mes_carga = 7").collect()] == [("alterado", "o2")]
