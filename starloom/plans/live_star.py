@@ -20,25 +20,38 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
 from starloom.operators.dimension import build_dimensions
+from starloom.operators.key_filter import may_match
 from starloom.operators.quality import check_report, enforce
 from starloom.operators.versions import TableParts, TableVersions, landed_between, union_of
 from starloom.plans.gate import DIMENSION_KEYS, star_checks
 from starloom.plans.incremental import date_rows_of
 from starloom.plans.pipeline import normalized
-from starloom.plans.retail import DATE, FACT, FACT_COLUMNS, RETAIL_DIMENSIONS, TABLE_NAMES, line_side, order_side
+from starloom.plans.retail import CUSTOMER, DATE, FACT, FACT_COLUMNS, RETAIL_DIMENSIONS, TABLE_NAMES, line_side, order_side
 from starloom.sources.tables import RetailSources
 
 #: Order rows and lines with their keys, kept for later loads.
 ORDERS, LINES = "order_rows", "line_rows"
 
 
-def _pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lines.join(orders, "order_id").withColumnRenamed("order_id", "id_pedido").select(*FACT_COLUMNS)
+def _pairs(lines: DataFrame, orders: DataFrame, which: Column | None = None) -> DataFrame:
+    pairs = lines.join(orders, "order_id")
+    return (pairs if which is None else pairs.where(which)).withColumnRenamed("order_id", "id_pedido").select(*FACT_COLUMNS)
+
+
+def _added_pairs(new_lines: DataFrame, new_orders: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """What the fact gains when new rows join the earlier ``lines`` and ``orders``, in one join.
+
+    Earlier rows that no new row can match are left out while they are read.
+    """
+    lines, orders = may_match(lines, "order_id", new_orders), may_match(orders, "order_id", new_lines)
+    all_lines = union_of(new_lines.withColumn("__new_line", F.lit(True)), lines.withColumn("__new_line", F.lit(False)))
+    all_orders = union_of(new_orders.withColumn("__new_order", F.lit(True)), orders.withColumn("__new_order", F.lit(False)))
+    return _pairs(all_lines, all_orders, F.col("__new_line") | F.col("__new_order"))
 
 
 def load_landed(src: RetailSources, root: str, before: datetime, max_parts: int = 50) -> bool:
@@ -73,17 +86,17 @@ def load_landed(src: RetailSources, root: str, before: datetime, max_parts: int
     days = date_rows_of(new.purchases).withColumn("id_tempo", surrogate_key("data"))
     if last:
         days = days.join(dims[DATE].select("data"), "data", "left_anti").select(*dims[DATE].columns)
+    shoppers = may_match(src.shoppers, "customer_id", new.purchases)
+    customers = may_match(dims[CUSTOMER], "id_negocio_cliente", shoppers, "customer_unique_id")
     additions = {
         DATE: days,
-        ORDERS: order_side(new, dims, "person", None),
+        ORDERS: order_side(new.replace(shoppers=shoppers), {**dims, CUSTOMER: customers}, "person", None),
         LINES: line_side(new, dims, None),
     }
     added = {name: star.write(name, rows) for name, rows in additions.items()}
     new_orders, new_lines = star.read(added[ORDERS]), star.read(added[LINES])
-    facts = [_pairs(new_lines, new_orders)]
-    if last:
-        facts += [_pairs(new_lines, star.read(tables[ORDERS])), _pairs(star.read(tables[LINES]), new_orders)]
-    added[FACT] = star.write(FACT, union_of(*facts))
+    earlier = (star.read(tables[LINES]), star.read(tables[ORDERS])) if last else None
+    added[FACT] = star.write(FACT, _added_pairs(new_lines, new_orders, *earlier) if earlier else _pairs(new_lines, new_orders))
     for name, part in added.items():
         tables[name] = TableParts(part.schema, (*(tables[name].parts if name in tables else ()), *part.parts))
 

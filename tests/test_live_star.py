@@ -87,3 +87,19 @@ def test_full_refresh_switches_all_tables_at_once(spark, workdir):
     refresh_star(src, f"{workdir}/t", f"{workdir}/p", at_once=True)
     assert [v.number for v in TableVersions(spark, f"{workdir}/t").history()] == [1, 2]
     assert not agree(published(spark, f"{workdir}/t"), build_star(src))
+
+
+def test_new_pairs_leave_earlier_rows_without_a_partner_unread(spark, capsys):
+    def lines(*rows):
+        return spark.createDataFrame([(o, 1, 1, price, 0.0) for o, price in rows], "order_id string, id_produto long, id_vendedor long, preco double, valor_frete double")
+
+    def orders(*rows):
+        return spark.createDataFrame([(o, 1, 1, status) for o, status in rows], "order_id string, id_cliente long, id_tempo long, status_pedido string")
+
+    new = lines(("a", 1.0), ("a", 1.0), ("n", 2.0)), orders(("n", "new"), ("w", "new"), ("w", "again"))
+    earlier = lines(("a", 3.0), ("w", 4.0), ("z", 5.0)), orders(("a", "old"), ("z", "old"))
+    pairs = live_star._added_pairs(*new, *earlier)
+    found = sorted((r.id_pedido, r.preco, r.status_pedido) for r in pairs.collect())
+    assert found == [("a", 1.0, "old"), ("a", 1.0, "old"), ("n", 2.0, "new"), ("w", 4.0, "again"), ("w", 4.0, "new")]
+    pairs.explain()
+    assert capsys.readouterr().out.count("LeftSemi") >= 2
