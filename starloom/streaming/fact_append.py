@@ -7,9 +7,9 @@ side is written once to the work folder before the stream starts, so each
 micro-batch joins against stored tables instead of recomputing the order
 enrichment.
 
-Each micro-batch runs as an ordinary batch plan (``foreachBatch``): the batch
-meets the orders first, and adaptive execution can broadcast the small batch
-against a scan of the staged orders instead of shuffling them every time.
+Each micro-batch runs as an ordinary batch plan (``foreachBatch``).  Staged
+orders that it has no lines of are left out while they are read, instead of
+being shuffled for every batch.
 The rows of micro-batch ``b`` go to partition ``batch=b`` of the output,
 overwritten if the batch is replayed, and the checkpoint records progress, so
 stops, restarts and replays neither lose nor double rows.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.changelog import BATCH
+from starloom.operators.key_filter import may_match
 from starloom.plans.retail import FACT_COLUMNS, PRODUCT, SELLER, build_retail_dimensions, order_side
 from starloom.sources.tables import RetailSources
 
@@ -37,15 +38,15 @@ def stage_lookups(src: RetailSources, work_path: str, customer_lookup: str = "pe
     paths = {}
     for name, df in staged.items():
         paths[name] = f"{work_path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("overwrite").option("compression", "zstd").parquet(paths[name])
     return paths
 
 
 def fact_rows(lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Fact rows of ``lines`` against staged lookups: orders first, then product and seller keys."""
-    out = lines.join(orders, "order_id", "inner")
-    out = out.join(products, out["product_id"] == products["__product"], "left")
-    out = out.join(sellers, out["seller_id"] == sellers["__seller"], "left")
+    """Fact rows of ``lines`` against staged lookups: product and seller keys first, which are shorter than the ids, then orders."""
+    out = lines.join(products, lines["product_id"] == products["__product"], "left").drop("product_id", "__product")
+    out = out.join(sellers, out["seller_id"] == sellers["__seller"], "left").drop("seller_id", "__seller")
+    out = out.join(may_match(orders, "order_id", lines), "order_id", "inner")
     return out.select(
         "id_produto",
         "id_cliente",
@@ -66,6 +67,7 @@ def _append(staged: dict[str, str], output_path: str):
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(BATCH)
             .parquet(output_path)
         )

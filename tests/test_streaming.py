@@ -107,3 +107,14 @@ def test_daily_revenue_cutoff(spark, src, workdir):
     closed = {d for d in want if dt.datetime.combine(d + dt.timedelta(days=4), dt.time()) < last_landing}
     assert {r.data for r in emitted} == closed
     assert all((r.receita, r.linhas) == got[r.data][:2] for r in emitted)
+
+
+def test_a_batch_takes_only_its_own_orders_from_the_staged_ones(spark, capsys):
+    lines = spark.createDataFrame([("a", "p", "s", 1.0, 0.5), ("x", "p", "s", 2.0, 0.5)], "order_id string, product_id string, seller_id string, price double, freight_value double")
+    orders = spark.createDataFrame([("a", 1, 2, "new"), ("a", 3, 2, "new"), ("b", 1, 2, "new")], "order_id string, id_cliente long, id_tempo long, status_pedido string")
+    products = spark.createDataFrame([("p", 7), ("p", 8)], "__product string, id_produto long")
+    sellers = spark.createDataFrame([("other", 9)], "__seller string, id_vendedor long")
+    rows = fact_append.fact_rows(lines, orders, products, sellers)
+    assert sorted(map(tuple, rows.collect())) == [(p, c, None, 2, "a", 1.0, 0.5, "new") for p in (7, 8) for c in (1, 3)]
+    rows.explain()
+    assert "LeftSemi" in capsys.readouterr().out
